@@ -131,3 +131,18 @@ def keyed_uniform(seed: int, *keys: ColumnLike) -> Column:
     text = F.concat_ws("|", F.lit(str(seed)), *[col(k).cast("string") for k in keys])
     bits = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("long")
     return bits / F.lit(float(2**52))
+
+
+def exact_sum(c: ColumnLike) -> Column:
+    """Sum of doubles carried out in decimal, then returned as a double.
+
+    Each value enters as its shortest decimal text, so the total does not
+    depend on the order in which tasks add it up; reports that round money
+    use it so the rounding is repeatable.
+    """
+    return F.sum(col(c).cast("decimal(38,18)")).cast("double")
+
+
+def exact_mean_rounded(c: ColumnLike, digits: int) -> Column:
+    """Mean of doubles computed in decimal and rounded half away from zero."""
+    return F.round(F.avg(col(c).cast("decimal(38,18)")), digits).cast("double")

@@ -18,7 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.columns import month_key, month_number, normalize_label, threshold_score
+from tally.functions.columns import (
+    exact_sum,
+    month_key,
+    month_number,
+    normalize_label,
+    threshold_score,
+)
 from tally.operators import quality
 from tally.operators.ordering import top_rows
 from tally.operators.sampling import bernoulli_sample, surrogate_key
@@ -146,7 +152,7 @@ def rfm_scores(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count("order_id").alias("order_count"),
-        F.sum("order_revenue").alias("__revenue"),
+        exact_sum("order_revenue").alias("__revenue"),
     )
     recency = F.datediff(reference, F.col("last_order_date"))
     return per.select(
@@ -214,9 +220,9 @@ def rfm_segments(rfm: DataFrame) -> DataFrame:
 def category_margin(finance: DataFrame) -> DataFrame:
     """Revenue, cost and margin per category, with the share of total margin in percent."""
     per = finance.groupBy("category").agg(
-        F.sum("revenue").alias("__revenue"),
-        F.sum("cost").alias("__cost"),
-        F.sum("margin").alias("__margin"),
+        exact_sum("revenue").alias("__revenue"),
+        exact_sum("cost").alias("__cost"),
+        exact_sum("margin").alias("__margin"),
     )
     total = per.select(F.sum("__margin")).scalar()
     return per.select(

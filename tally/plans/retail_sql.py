@@ -32,7 +32,7 @@ _RFM_CTE = _ORDER_FINANCE_CTE + """,
 rfm_ref AS (SELECT max(order_date) AS d FROM retail_orders),
 rfm_per AS (
   SELECT customer_id, min(order_date) AS f, max(order_date) AS l, count(order_id) AS n,
-         sum(order_revenue) AS rev
+         CAST(sum(CAST(CAST(order_revenue AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) AS rev
   FROM order_finance GROUP BY customer_id
 ),
 rfm_scores AS (
@@ -122,7 +122,13 @@ FROM rfm_scores
 """
 
 CATEGORY_MARGIN = "WITH" + _ITEM_FINANCE_CTE + """,
-per AS (SELECT category, sum(revenue) AS r, sum(cost) AS c, sum(margin) AS m FROM item_finance GROUP BY category),
+per AS (
+  SELECT category,
+         CAST(sum(CAST(CAST(revenue AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) AS r,
+         CAST(sum(CAST(CAST(cost AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) AS c,
+         CAST(sum(CAST(CAST(margin AS VARCHAR) AS DECIMAL(38, 18))) AS DOUBLE) AS m
+  FROM item_finance GROUP BY category
+),
 tot AS (SELECT sum(m) AS t FROM per)
 SELECT category,
        CAST(round(CAST(CAST(r AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS revenue,

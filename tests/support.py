@@ -66,3 +66,16 @@ def assert_same_rows(got: DataFrame | pd.DataFrame, want: pd.DataFrame, keys: li
     for a, b in zip(keyed(g), keyed(want)):
         ok = all(_close(x, y, rel, abs_) for x, y in zip(a, b))
         assert ok, f"row differs:\n got  {a}\n want {b}"
+
+
+def run_all(spark, module, folder):
+    import inspect
+    import time
+    out = {}
+    for name, fn in inspect.getmembers(module, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != module.__name__:
+            continue
+        t = time.time()
+        n = fn(spark, folder).count()
+        out[name] = (n, round(time.time() - t, 2))
+    return out
