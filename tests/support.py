@@ -76,6 +76,9 @@ def run_all(spark, module, folder):
         if name.startswith("_") or fn.__module__ != module.__name__:
             continue
         t = time.time()
-        n = fn(spark, folder).count()
+        df = fn(spark, folder)
+        if not isinstance(df, DataFrame):
+            continue
+        n = df.count()
         out[name] = (n, round(time.time() - t, 2))
     return out
