@@ -154,12 +154,14 @@ def rfm_scores(
         F.count("order_id").alias("order_count"),
         exact_sum("order_revenue").alias("__revenue"),
     )
-    recency = F.datediff(reference, F.col("last_order_date"))
-    return per.select(
+    measured = per.select(
+        "*", F.datediff(reference, F.col("last_order_date")).alias("recency_days")
+    )
+    return measured.select(
         "customer_id", "first_order_date", "last_order_date", "order_count",
         F.round("__revenue", 2).alias("total_revenue"),
-        recency.alias("recency_days"),
-        threshold_score(recency, recency_days, higher_is_better=False).alias("r_score"),
+        "recency_days",
+        threshold_score("recency_days", recency_days, higher_is_better=False).alias("r_score"),
         threshold_score("order_count", frequency_orders, higher_is_better=True).alias("f_score"),
         threshold_score("__revenue", monetary_revenue, higher_is_better=True).alias("m_score"),
     )
@@ -224,7 +226,8 @@ def category_margin(finance: DataFrame) -> DataFrame:
         exact_sum("cost").alias("__cost"),
         exact_sum("margin").alias("__margin"),
     )
-    total = per.select(F.sum("__margin")).scalar()
+    # One row per category: the window over all of them stays small.
+    total = F.sum("__margin").over(Window.partitionBy())
     return per.select(
         "category",
         F.round("__revenue", 2).alias("revenue"),
