@@ -21,6 +21,8 @@ from tally.streaming.tables import UpsertTable, file_stream, run_until_caught_up
 
 COLUMNS = FLIGHTS.fieldNames()
 LATE_AFTER_DAYS = 3
+# Writer tasks per flight date in one micro-batch of the ingest store.
+STORE_SPREAD = 4
 
 ORIGIN_STATE = T.StructType([
     T.StructField("origin", T.StringType()),
@@ -50,9 +52,17 @@ def _kept_route() -> F.Column:
 # Ingest -------------------------------------------------------------------
 
 def run_flights_ingest(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> None:
-    """Append each distinct flight once to a store partitioned by ``flight_date``."""
+    """Append each distinct flight once to a store partitioned by ``flight_date``.
+
+    Each batch is hash-partitioned on the flight date and a hash of the
+    flight id before the file sink, so a date is written by at most
+    ``STORE_SPREAD`` tasks: a batch adds a few files per date instead of one
+    per (task, date), and a date holding much of the batch is still written
+    by several tasks.
+    """
+    spread = F.pmod(F.xxhash64("flight_id"), F.lit(STORE_SPREAD))
     run_until_caught_up(
-        _arrivals(spark, source, files_per_batch),
+        _arrivals(spark, source, files_per_batch).repartition(F.col("flight_date"), spread),
         checkpoint=f"{out}/_checkpoint",
         path=f"{out}/store",
         partition_by=["flight_date"],
