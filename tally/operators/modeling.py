@@ -25,21 +25,21 @@ FEATURES = "__features"
 def feature_names(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """The feature list: ``<column>_<level>`` per training level, then the numbers.
 
-    Levels are collected with one distinct aggregation per column; nothing
-    is fitted.
+    Every row is turned into its ``<column>_<level>`` names in one scan and
+    the names are deduplicated with a single aggregation (partially applied
+    in every task, so at most one row per level and task is shuffled);
+    nothing is fitted.
     """
-    parts = [
-        train.select(
-            F.concat(F.lit(f"{c}_"), F.col(c).cast("string")).alias("feature"), F.lit("indicator").alias("kind")
-        ).where(F.col(c).isNotNull()).distinct()
-        for c in categorical
-    ]
+    names = F.array(*[F.concat(F.lit(f"{c}_"), F.col(c).cast("string")) for c in categorical])
+    levels = (
+        train.select(F.explode(names).alias("feature"))
+        .where(F.col("feature").isNotNull())
+        .distinct()
+        .select("feature", F.lit("indicator").alias("kind"))
+    )
     spark = train.sparkSession
-    parts.append(spark.createDataFrame([(n, "numeric") for n in numeric], "feature string, kind string"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    numbers = spark.createDataFrame([(n, "numeric") for n in numeric], "feature string, kind string")
+    return levels.unionByName(numbers)
 
 
 def logistic_pipeline(
