@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tally.functions.columns import clip
 from tally.plans import flights
 from tally.schemas import FLIGHTS
-from tally.streaming.tables import UpsertTable, file_stream, run_until_caught_up
+from tally.streaming.tables import BatchRows, DeltaTable, UpsertTable, file_stream, run_until_caught_up
 
 COLUMNS = FLIGHTS.fieldNames()
 LATE_AFTER_DAYS = 3
@@ -111,33 +111,51 @@ def _on_time() -> F.Column:
     return F.col("ingested_at") < limit
 
 
+class DailyDelays:
+    """Per-batch step of the daily delay stream.
+
+    Batches arrive already deduplicated, so each one's per-day counts are
+    additive contributions: they go to a ``DeltaTable`` and late rows to
+    ``late_rows``, both written per batch so a replayed batch replaces its
+    own output.
+    """
+
+    def __init__(self, out: str):
+        self.daily = DeltaTable(f"{out}/daily", ["flight_date"], DAILY_STATE)
+        self.late = BatchRows(f"{out}/late_rows", FLIGHTS)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        on_time = _on_time()
+        counted = on_time & _kept_route()
+        per_day = rows.groupBy("flight_date").agg(
+            F.count_if(counted).alias("flights"),
+            F.sum(F.when(counted, F.col("delayed_15min").cast("long"))).alias("delayed"),
+            F.count_if(~on_time).alias("late_rows"),
+        )
+        self.daily.add(per_day, batch_id)
+        self.late.append(rows.where(~on_time), batch_id)
+        rows.unpersist()
+
+
 def run_daily_delays(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> None:
     """Per-day delay figures from on-time rows; later rows go to a late-rows table.
 
     A row is on time when it is ingested before 00:00 on the third day after
-    its flight date. Two queries share the source: one keeps the daily
-    figures, one appends each late flight once to ``late_rows``.
+    its flight date. One query reads the source once, drops re-sent copies
+    and hands each batch to :class:`DailyDelays`.
     """
-    rows = _arrivals(spark, source, files_per_batch)
-    on_time = _on_time()
-    counted = on_time & _kept_route()
-    daily = rows.groupBy("flight_date").agg(
-        F.count_if(counted).alias("flights"),
-        F.sum(F.when(counted, F.col("delayed_15min").cast("long"))).alias("delayed"),
-        F.count_if(~on_time).alias("late_rows"),
+    run_until_caught_up(
+        _arrivals(spark, source, files_per_batch), f"{out}/_checkpoint", DailyDelays(out)
     )
-    table = UpsertTable(f"{out}/daily", ["flight_date"], DAILY_STATE)
-    run_until_caught_up(daily, f"{out}/_checkpoint_daily", table.upsert, output_mode="update")
-    late = _arrivals(spark, source, files_per_batch).where(~_on_time())
-    run_until_caught_up(late, f"{out}/_checkpoint_late", path=f"{out}/late_rows")
 
 
 def daily_delay_table(spark: SparkSession, out: str) -> DataFrame:
-    state = UpsertTable(f"{out}/daily", ["flight_date"], DAILY_STATE).read(spark)
+    state = DeltaTable(f"{out}/daily", ["flight_date"], DAILY_STATE).read(spark)
     return state.where(F.col("flights") > 0).select(
         "flight_date", "flights", (F.col("delayed") / F.col("flights")).alias("delay_rate"), "late_rows"
     )
 
 
 def late_rows_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(FLIGHTS).parquet(f"{out}/late_rows")
+    return BatchRows(f"{out}/late_rows", FLIGHTS).read(spark)

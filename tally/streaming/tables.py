@@ -11,6 +11,7 @@ partial output and nothing is counted twice.
   the table.
 * :class:`DeltaTable` stores additive contributions per batch; readers see
   their per-key sums.
+* :class:`BatchRows` stores plain rows per batch; readers see all of them.
 """
 
 from __future__ import annotations
@@ -123,3 +124,17 @@ class DeltaTable(_BatchFolders):
         rows = self.read_all(spark, self.schema)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         return rows.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+class BatchRows(_BatchFolders):
+    """Rows appended per batch, each batch replacing its own earlier output."""
+
+    def __init__(self, path: str, schema: T.StructType):
+        super().__init__(path)
+        self.schema = schema
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        self.write(batch.select(*self.schema.fieldNames()), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.read_all(spark, self.schema).select(*self.schema.fieldNames())
