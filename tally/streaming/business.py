@@ -4,7 +4,8 @@
   kept current. Products are a static lookup joined to each batch; orders
   are joined once, when the table is read.
 * Employee sales: sales rows arrive; net monthly sales per employee are kept
-  current and malformed months are appended to a quarantine.
+  current as additive per-batch sums and malformed months are appended to a
+  quarantine. Whether an employee is known is looked up when the table is read.
 * Offense workbooks: spreadsheet rows arrive in any order and a workbook's
   rows may span batches. Data rows wait in a pending table until their
   workbook's title and header rows have arrived; then they are parsed with
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from tally.plans import incidents, workforce
 from tally.schemas import EMPLOYEE_SALES, RETAIL_ORDER_ITEMS, SHEET_ROWS
-from tally.streaming.tables import DeltaTable, UpsertTable, file_stream, run_until_caught_up
+from tally.streaming.tables import BatchRows, DeltaTable, UpsertTable, file_stream, run_until_caught_up
 
 # Order finance -------------------------------------------------------------
 
@@ -59,44 +60,69 @@ def order_finance_table(spark: SparkSession, out: str, orders: DataFrame) -> Dat
 
 # Employee sales ------------------------------------------------------------
 
-SALES_STATE = T.StructType([
+SALES_SUMS = T.StructType([
     T.StructField("employee_id", T.LongType()),
     T.StructField("month", T.StringType()),
     T.StructField("sales_amount", T.DoubleType()),
     T.StructField("entries", T.LongType()),
-    T.StructField("known_employee", T.BooleanType()),
 ])
 
+QUARANTINE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("employee_id", T.LongType()),
+    T.StructField("raw_month", T.StringType()),
+    T.StructField("sales_amount", T.DoubleType()),
+])
 
-def run_employee_sales(
-    spark: SparkSession, source: str, employees: DataFrame, out: str, files_per_batch: int = 1
-) -> None:
-    """Keep net sales per employee and month current; quarantine malformed months."""
 
-    def arrivals() -> DataFrame:
-        return file_stream(spark, source, EMPLOYEE_SALES, files_per_batch).dropDuplicates(["id"])
+class EmployeeSales:
+    """Per-batch step of the employee sales stream.
 
-    known = employees.select("employee_id", F.lit(True).alias("__known")).dropDuplicates(["employee_id"])
-    valid = arrivals().select(
-        "employee_id", workforce.valid_month("month").alias("month"), "sales_amount"
-    ).where(F.col("month").isNotNull())
-    agg = valid.join(known, "employee_id", "left").groupBy("employee_id", "month").agg(
-        F.sum("sales_amount").alias("sales_amount"),
-        F.count(F.lit(1)).alias("entries"),
-        F.coalesce(F.max("__known"), F.lit(False)).alias("known_employee"),
-    )
-    table = UpsertTable(f"{out}/monthly", ["employee_id", "month"], SALES_STATE)
-    run_until_caught_up(agg, f"{out}/_checkpoint_monthly", table.upsert, output_mode="update")
-    bad = workforce.sales_quarantine(arrivals())
-    run_until_caught_up(bad, f"{out}/_checkpoint_quarantine", path=f"{out}/quarantine")
+    Batches arrive deduplicated on the sales row id, so each batch's sums
+    per employee and valid month are additive contributions to a
+    ``DeltaTable``; its malformed-month rows are appended to the quarantine.
+    Both are written per batch, so a replayed batch replaces its own output.
+    """
 
+    def __init__(self, out: str):
+        self.monthly = DeltaTable(f"{out}/monthly", ["employee_id", "month"], SALES_SUMS)
+        self.quarantine = BatchRows(f"{out}/quarantine", QUARANTINE)
 
-def employee_sales_table(spark: SparkSession, out: str) -> DataFrame:
-    return UpsertTable(f"{out}/monthly", ["employee_id", "month"], SALES_STATE).read(spark)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        sums = (
+            rows.select("employee_id", workforce.valid_month("month").alias("month"), "sales_amount")
+            .where(F.col("month").isNotNull())
+            .groupBy("employee_id", "month")
+            .agg(F.sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("entries"))
+        )
+        self.monthly.add(sums, batch_id)
+        self.quarantine.append(workforce.sales_quarantine(rows), batch_id)
+        rows.unpersist()
+
+
+def run_employee_sales(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> None:
+    """Keep net sales per employee and month current; quarantine malformed months.
+
+    One query reads the arriving sales rows once, drops re-sent copies by
+    ``id`` and hands each batch to :class:`EmployeeSales`.
+    """
+    rows = file_stream(spark, source, EMPLOYEE_SALES, files_per_batch).dropDuplicates(["id"])
+    run_until_caught_up(rows, f"{out}/_checkpoint", EmployeeSales(out))
+
+
+def employee_sales_table(spark: SparkSession, out: str, employees: DataFrame) -> DataFrame:
+    """Net sales per employee and month so far, flagged by whether the employee is known."""
+    sums = DeltaTable(f"{out}/monthly", ["employee_id", "month"], SALES_SUMS).read(spark)
+    known = employees.select("employee_id", F.lit(True).alias("__known")).dropDuplicates(["employee_id"])
+    return sums.join(known, "employee_id", "left").select(
+        "employee_id", "month", "sales_amount", "entries",
+        F.coalesce("__known", F.lit(False)).alias("known_employee"),
+    )
 
 
 def sales_quarantine_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine")
+    return BatchRows(f"{out}/quarantine", QUARANTINE).read(spark)
 
 
 # Offense workbooks ---------------------------------------------------------
