@@ -82,6 +82,15 @@ def delay_rate_by_carrier(clean: DataFrame) -> DataFrame:
     )
 
 
+def delay_rate_by_weekday(clean: DataFrame) -> DataFrame:
+    """Flights, delay rate and mean capped delay minutes per day of week and carrier."""
+    return clean.where(F.col("carrier").isNotNull()).groupBy("day_of_week", "carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        _rate().alias("delay_rate"),
+        F.avg("dep_delay_minutes").alias("avg_dep_delay"),
+    )
+
+
 def origin_summary(clean: DataFrame) -> DataFrame:
     """Flights, delay rate and mean capped delay minutes per origin."""
     return clean.where(F.col("origin").isNotNull()).groupBy("origin").agg(

@@ -73,6 +73,12 @@ SELECT carrier, CAST(count(*) AS BIGINT) AS flights, avg(delayed_15min) AS delay
 FROM flights_clean WHERE carrier IS NOT NULL GROUP BY carrier
 """
 
+DELAY_RATE_BY_WEEKDAY = "WITH" + _CLEAN_CTE + """
+SELECT day_of_week, carrier, CAST(count(*) AS BIGINT) AS flights, avg(delayed_15min) AS delay_rate,
+       avg(dep_delay_minutes) AS avg_dep_delay
+FROM flights_clean WHERE carrier IS NOT NULL GROUP BY day_of_week, carrier
+"""
+
 ORIGIN_SUMMARY = "WITH" + _CLEAN_CTE + """
 SELECT origin, CAST(count(*) AS BIGINT) AS flights, avg(delayed_15min) AS delay_rate,
        avg(dep_delay_minutes) AS avg_dep_delay

@@ -290,6 +290,28 @@ def channel_revenue_summary(
     )
 
 
+def order_finance_monthly(order_fin: DataFrame) -> DataFrame:
+    """Orders, revenue, cost and margin per order month, with margin as a share of revenue.
+
+    One grouped aggregation over the per-order table, combined map-side, so
+    a month holding most orders is pre-summed in every task.
+    """
+    months = (
+        order_fin.where(F.col("order_date").isNotNull())
+        .groupBy(month_key("order_date").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("order_revenue").alias("revenue"),
+            F.sum("order_cost").alias("cost"),
+            F.sum("order_margin").alias("margin"),
+        )
+    )
+    return months.select(
+        "order_month", "orders", "revenue", "cost", "margin",
+        F.try_divide(F.col("margin"), F.when(F.col("revenue") != 0, F.col("revenue"))).alias("margin_rate"),
+    )
+
+
 def daily_revenue_trend(order_fin: DataFrame) -> DataFrame:
     """Orders, revenue and margin per order day, with a trailing seven-day revenue.
 

@@ -171,6 +171,17 @@ SELECT channel, CAST(count(is_customer) AS BIGINT) AS customers, CAST(count(n) A
 FROM j GROUP BY channel
 """
 
+ORDER_FINANCE_MONTHLY = "WITH" + _ORDER_FINANCE_CTE + """,
+m AS (
+  SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS orders, sum(order_revenue) AS revenue,
+         sum(order_cost) AS cost, sum(order_margin) AS margin
+  FROM order_finance WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT order_month, CAST(orders AS BIGINT) AS orders, revenue, cost, margin,
+       margin / nullif(revenue, 0) AS margin_rate
+FROM m
+"""
+
 DAILY_REVENUE_TREND = "WITH" + _ORDER_FINANCE_CTE + """,
 d AS (
   SELECT order_date, count(*) AS orders, sum(order_revenue) AS revenue, sum(order_margin) AS margin

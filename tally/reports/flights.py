@@ -57,6 +57,10 @@ def delay_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return flights.delay_rate_matrix(_clean(spark, folder))
 
 
+def delay_rate_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return flights.delay_rate_by_weekday(_clean(spark, folder))
+
+
 def origin_summary(spark: SparkSession, folder: str) -> DataFrame:
     return flights.origin_summary(_clean(spark, folder))
 

@@ -81,6 +81,10 @@ def channel_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def order_finance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.order_finance_monthly(_order_fin(spark, folder))
+
+
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return retail.daily_revenue_trend(_order_fin(spark, folder))
 

@@ -20,6 +20,7 @@ CASES = [
     (R.flights_null_profile, S.FLIGHTS_NULL_PROFILE, ["column_name"]),
     (R.delay_rate_by_carrier, S.DELAY_RATE_BY_CARRIER, ["carrier"]),
     (R.origin_summary, S.ORIGIN_SUMMARY, ["origin"]),
+    (R.delay_rate_by_weekday, S.DELAY_RATE_BY_WEEKDAY, ["day_of_week", "carrier"]),
     (R.top_delay_origins, S.TOP_DELAY_ORIGINS, ["position"]),
     (R.delay_rate_matrix, S.DELAY_RATE_MATRIX, ["hour_bin"]),
     (R.delay_rate_by_route, S.DELAY_RATE_BY_ROUTE, ["origin", "dest"]),

@@ -24,6 +24,7 @@ CASES = [
     (R.product_revenue_leaderboard, S.PRODUCT_REVENUE_LEADERBOARD, ["revenue_rank"]),
     (R.channel_revenue_summary, S.CHANNEL_REVENUE_SUMMARY, ["channel"]),
     (R.daily_revenue_trend, S.DAILY_REVENUE_TREND, ["order_date"]),
+    (R.order_finance_monthly, S.ORDER_FINANCE_MONTHLY, ["order_month"]),
     (R.customer_order_gaps, S.CUSTOMER_ORDER_GAPS, ["customer_id"]),
     (R.item_surrogate_keys, S.ITEM_SURROGATE_KEYS, ["order_item_id"]),
     (R.retail_order_sample, S.RETAIL_ORDER_SAMPLE, ["order_id"]),
