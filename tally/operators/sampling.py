@@ -73,9 +73,11 @@ def stratified_split(
     ``key``) and the first quota of each class is the test set. The class
     table has one row per class and is broadcast.
     """
-    quotas = class_quotas(df, label, test_size)
     u = df.withColumn("__u", keyed_uniform(seed, key))
     ordered = consecutive_positions(u, [F.col(label), F.col("__u"), F.col(key)], out="__seq")
+    # Counted from the checkpointed rows, so the input is not recomputed and
+    # both passes see the same stored data.
+    quotas = class_quotas(ordered, label, test_size)
     joined = ordered.join(F.broadcast(quotas), label)
     in_test = (F.col("__seq") - F.col("__start")) <= F.col("__quota")
     return joined.select(*df.columns, F.when(in_test, "test").otherwise("train").alias(split))
