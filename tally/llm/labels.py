@@ -15,11 +15,11 @@ def training_sample(
     keeps fitting affordable; scoring always covers all documents.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(key).alias("__key"), F.col(label).cast("int").alias("label")
+        F.col(key).alias("__key"), F.col(label).cast("int").alias("__label")
     )
     share = min(1.0, rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("__key"), F.lit(1_000_000)) < int(share * 1_000_000))
     # Bounded by the sample's size: a few bytes for each of its rows.
     return docs.join(F.broadcast(chosen), docs[key] == chosen["__key"]).select(
-        F.coalesce(docs[text], F.lit("")).alias("text"), "label"
+        F.coalesce(docs[text], F.lit("")).alias("text"), chosen["__label"].alias("label")
     )

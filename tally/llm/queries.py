@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import adaptive_rules, bpe, jaccard_join, line_crf, raking, toxicity
+from tally.llm import adaptive_rules, bpe, impact_search, jaccard_join, line_crf, page_text, raking, toxicity
 from tally.sources.tables import table_path
 
 #: Scores from here on count as label 1.
@@ -87,3 +87,15 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that a mix with tempered source, language and topic shares keeps."""
     docs = read(spark, folder, "documents")
     return raking.mix(docs).select("doc_id", "source", "lang", "topic", "probability", "weight")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = read(spark, folder, "pages").select("page_id", "url", "html")
+    return page_text.main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding, by inner product of whole-number components."""
+    rows = read(spark, folder, "embeddings").select("vec_id", impact_search.quantised(F.col("embedding"), 1024).alias("vector"))
+    return impact_search.top_k(rows, rows.where(F.col("vec_id") % 100 == 0), k=10)
