@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.labelled_pages import labelled_pages
+from tally.llm.labelled_pages import LAYOUT_NAMES, labelled_pages
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -106,7 +106,7 @@ class Page:
         names, mark = [], None
         for key, *value in ATTRIBUTE.findall(rest) if "=" in rest else ():
             if key.lower() in NAMING:
-                names += NAME_WORDS.findall("".join(value).lower())
+                names += [n for n in NAME_WORDS.findall("".join(value).lower()) if n not in LAYOUT_NAMES]
             elif key == "data-main":
                 mark = "".join(value)
         self.parents.append(stack[-1][1])
