@@ -7,6 +7,7 @@ Membership is decided by a hash of the seed and the row key, never by
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +33,15 @@ def class_quotas(df: DataFrame, label: str, test_size: float) -> DataFrame:
     remainder method, exact integer arithmetic). One row per class with
     ``__n`` (class size), ``__start`` (rows in smaller classes) and ``__quota``.
     """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
+    return quotas_of_counts(df.groupBy(label).agg(F.count(F.lit(1)).alias("__n")), label, test_size)
+
+
+def quotas_of_counts(counts: DataFrame, label: str, test_size: float) -> DataFrame:
+    """:func:`class_quotas` from class sizes ``__n``; exact for any sizes that fit a long."""
     everything = Window.partitionBy()
     n = F.sum("__n").over(everything)
-    # ceil(test_size * n) without floating-point drift for the usual fractions.
-    total = F.ceil(F.round(F.lit(float(test_size)) * n, 9)).cast("long")
+    total = F.ceil(F.lit(Decimal(str(test_size))) * n.cast("decimal(19,0)")).cast("long")
+    wide = lambda c: c.cast("decimal(19,0)")
     shares = counts.select(
         label,
         "__n",
@@ -44,14 +49,14 @@ def class_quotas(df: DataFrame, label: str, test_size: float) -> DataFrame:
             F.sum("__n").over(Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__start"),
-        (total * F.col("__n")).alias("__num"),
+        (wide(total) * wide(F.col("__n"))).alias("__num"),
         n.alias("__total_n"),
         total.alias("__test"),
     )
     shares = shares.select(
         "*",
-        F.floor(F.col("__num") / F.col("__total_n")).cast("long").alias("__base"),
-        F.pmod(F.col("__num"), F.col("__total_n")).alias("__rem"),
+        F.expr("__num div __total_n").cast("long").alias("__base"),
+        F.pmod(F.col("__num"), F.col("__total_n").cast("decimal(38,0)")).alias("__rem"),
     )
     deficit = F.col("__test") - F.sum("__base").over(everything)
     order = Window.orderBy(F.col("__rem").desc(), F.col(label).asc())

@@ -44,8 +44,8 @@ SPLIT_SEED = 1337
 
 
 def distinct_flights(flights: DataFrame) -> DataFrame:
-    """One row per ``flight_id``; re-sent copies are identical rows."""
-    return flights.dropDuplicates(["flight_id"])
+    """One row per ``flight_id``; re-sent copies are identical in every column."""
+    return flights.distinct()
 
 
 def flights_clean(flights: DataFrame, closed: str = "right") -> DataFrame:
@@ -56,7 +56,7 @@ def flights_clean(flights: DataFrame, closed: str = "right") -> DataFrame:
     the hours they name).
     """
     same_ends = F.col("origin").isNotNull() & F.col("dest").isNotNull() & (F.col("origin") == F.col("dest"))
-    kept = distinct_flights(flights).where(~same_ends)
+    kept = distinct_flights(flights.where(~same_ends))
     return kept.select(
         "flight_id", "flight_date", "carrier", "origin", "dest", "month", "day_of_week",
         "sched_dep_hour", "distance_miles", "delayed_15min",
@@ -193,7 +193,8 @@ def modelling_rows(clean: DataFrame) -> DataFrame:
 
 def split_flights(clean: DataFrame, test_size: float = TEST_SIZE, seed: int = SPLIT_SEED) -> DataFrame:
     """Modelling rows with ``split`` = test or train, class proportions kept exactly."""
-    return stratified_split(modelling_rows(clean), LABEL, "flight_id", test_size, seed)
+    rows = modelling_rows(clean).select("flight_id", LABEL, *CATEGORICAL, *NUMERIC)
+    return stratified_split(rows, LABEL, "flight_id", test_size, seed)
 
 
 @dataclass

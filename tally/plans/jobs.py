@@ -11,6 +11,7 @@ re-read, not a recomputation of the whole run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ from tally.session import job_folder
 from tally.sources.files import first_available_scan
 from tally.sources.sinks import clustered_write, csv_sink, materialize
 from tally.sources.tables import read_table, table_path
-from tally.schemas import POPULATION_ESTIMATES
 
 
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -88,11 +88,11 @@ def workforce_analytics_job(
 def employee_sales_monthly(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store net sales per employee and month, quarantining malformed months.
 
-    The monthly table and the quarantine (``id``, ``employee_id``,
+    Each input folder has its own output folder. The monthly table and the quarantine (``id``, ``employee_id``,
     ``raw_month``, ``sales_amount``) replace earlier runs; the stored monthly
     table is returned.
     """
-    out = out or job_folder(spark, "employee_sales_monthly")
+    out = out or job_folder(spark, "employee_sales_monthly", hashlib.sha256(folder.encode()).hexdigest()[:16])
     employees = read_table(spark, folder, "employees")
     sales = read_table(spark, folder, "employee_sales")
     materialize(workforce.sales_quarantine(sales), f"{out}/quarantine")
@@ -148,7 +148,7 @@ def offense_workbook_job(
     """
     out = out or job_folder(spark, "offense_workbook_job")
     sources = list(population_sources or [table_path(folder, "population_estimates")])
-    population = first_available_scan(spark, sources, lambda s, p: s.read.schema(POPULATION_ESTIMATES).parquet(p))
+    population = first_available_scan(spark, sources)
     # Fails here, before any output is written, unless the nation row is unique.
     incidents.latest_estimate(population).collect()
 
@@ -157,7 +157,7 @@ def offense_workbook_job(
     clean_path = f"{out}/_offense_clean"
     materialize(incidents.offense_clean(rows), clean_path)
     clean = spark.read.parquet(clean_path)
-    counts.append(("offense_detail", materialize(incidents.detail_rows(clean), f"{out}/offense_detail")))
+    counts.append(("offense_detail", materialize(clean.where(~F.col("is_total")), f"{out}/offense_detail")))
     counts.append(("offense_totals", materialize(clean.where(F.col("is_total")), f"{out}/offense_totals")))
     counts.append(("offense_long", materialize(incidents.offense_long(clean), f"{out}/offense_long")))
     shares = incidents.offense_shares(clean).select("file_name", "row_index", "incident_share", "offense_share", "victim_share")

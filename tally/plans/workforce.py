@@ -25,7 +25,7 @@ OTHER_BASE = 20000.0
 # Seasonal uplift of the planning table by calendar month.
 SEASON_UPLIFT = {11: 8000.0, 12: 12000.0}
 # A month key: four digits, a hyphen and a month number from 01 to 12.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # Tenure bands in days, left-closed: [0, 1y), [1y, 3y), [3y, 5y), [5y, 10y), [10y, ...).
 TENURE_EDGES = (0, 365, 1095, 1825, 3650, 10**9)
 TENURE_LABELS = ("0-1y", "1-3y", "3-5y", "5-10y", "10y+")

@@ -8,12 +8,11 @@ by the very model whose coefficients are reported.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import modeling
 from tally.plans import flights
+from tally.session import path_version
 from tally.sources.tables import read_table, table_path
 
 _FITTED: dict[tuple, flights.DelayModel] = {}
@@ -26,12 +25,7 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 def delay_model(spark: SparkSession, folder: str) -> flights.DelayModel:
     """The fitted delay model for ``folder``, fitted on first use in this session."""
     path = table_path(folder, "flights")
-    try:
-        st = os.stat(path)
-        stamp = (st.st_mtime_ns, st.st_size)
-    except OSError:
-        stamp = None
-    key = (spark.sparkContext.applicationId, path, stamp)
+    key = (spark.sparkContext.applicationId, path, path_version(spark, path))
     if key not in _FITTED:
         _FITTED[key] = flights.fit_delay_model(_clean(spark, folder))
     return _FITTED[key]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.plans import retail
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,8 +105,11 @@ def retail_order_sample(spark: SparkSession, folder: str) -> DataFrame:
     return retail.order_sample(_t(spark, folder, "retail_orders"))
 
 
+FOUR = ("products", "customers", "retail_orders", "retail_order_items")
+
+
 def _four(spark, folder):
-    return [_t(spark, folder, n) for n in ("products", "customers", "retail_orders", "retail_order_items")]
+    return [_t(spark, folder, n) for n in FOUR]
 
 
 def retail_key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,4 +126,5 @@ def retail_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retail_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    return retail.table_shapes(*_four(spark, folder))
+    """Counts of the tables as stored, whatever columns their schemas declare."""
+    return retail.table_shapes(*[spark.read.parquet(table_path(folder, t)) for t in FOUR])

@@ -36,6 +36,23 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "tally", *parts])
 
 
+def _listing(spark: SparkSession, path: str):
+    """Hadoop statuses of the files at ``path``, or None if nothing is there; other errors are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.listStatus(target) if system.exists(target) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _listing(spark, path) is not None
+
+
+def path_version(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files at ``path``, on any storage Spark reads."""
+    files = _listing(spark, path) or []
+    return "\n".join(sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle parallelism, used to size range partitioning."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

@@ -19,7 +19,7 @@ CSV_OPTIONS = {
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header row, with a declared schema or inferred types."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine="true")  # quoted values may hold line breaks
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
@@ -30,19 +30,20 @@ def first_available_scan(
     paths: Sequence[str],
     reader: Callable[[SparkSession, str], DataFrame] | None = None,
 ) -> DataFrame:
-    """Load the first source in ``paths`` that opens; raise the last error if none does.
+    """Load the first source in ``paths`` that can be read; raise the last error if none can.
 
-    ``reader`` defaults to Parquet. Opening a source resolves its files and
-    schema, so a missing or unreadable source fails here rather than later.
+    ``reader`` defaults to CSV for paths that end in ``.csv`` and to Parquet
+    for others. One row is read from each source tried, so a missing or
+    damaged one fails here rather than later.
     """
     if not paths:
         raise ValueError("no source paths given")
-    read = reader or (lambda s, p: s.read.parquet(p))
+    read = reader or (lambda s, p: csv_scan(s, p) if p.lower().endswith(".csv") else s.read.parquet(p))
     last: Exception | None = None
     for path in paths:
         try:
             df = read(spark, path)
-            _ = df.schema
+            df.head(1)
             return df
         except Exception as err:  # each failure moves on to the next source
             last = err

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.session import path_exists
 from tally.plans import incidents, workforce
 from tally.schemas import EMPLOYEE_SALES, RETAIL_ORDER_ITEMS, SHEET_ROWS
 from tally.streaming.tables import BatchRows, DeltaTable, UpsertTable, file_stream, run_until_caught_up
@@ -153,10 +154,9 @@ class WorkbookAssembler:
 
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
         schema = T.StructType(list(SHEET_ROWS.fields) + [T.StructField("batch", T.LongType())])
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
+        if not path_exists(spark, path):  # no batch has been written yet
             return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tally.session import path_exists
+
 BATCH = "batch"
 
 
@@ -81,10 +83,9 @@ class _BatchFolders:
 
     def read_all(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-        try:
-            return spark.read.schema(full).parquet(self.path)
-        except Exception:
+        if not path_exists(spark, self.path):  # no batch has been written yet
             return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(self.path)
 
 
 class UpsertTable(_BatchFolders):
