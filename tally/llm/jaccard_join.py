@@ -8,8 +8,8 @@ expanded to their members, and members are compared.
 
 Groups of copies can hold a large part of all rows, so pairs within a group
 are never all listed. Equal sets collapse to one row. Then every set is
-compared with one hub per shared shingle and linked to one of those it
-matches. What remains are sets that share a prefix shingle with a set of
+compared with the hubs of a few of its shared shingles and linked to one that
+it matches. What remains are sets that share any prefix shingle with a set of
 another component; these are all compared. Comparing starts with a 512-bit
 parity signature, which bounds the sets' difference from below, and ends with
 the exact intersection. No link between different components is lost.
@@ -36,6 +36,8 @@ from tally.llm.staging import Stage
 
 #: Bits of the counters for shingle frequencies and for chosen documents.
 FREQUENCY_BITS, MEMBER_BITS = 20, 22
+#: Shared shingles per group whose hubs its members are compared with first.
+HUB_KEYS = 6
 SIGNATURE = [f"s{i}" for i in range(8)]
 
 
@@ -112,23 +114,26 @@ class JaccardJoin:
         self.spark = docs.sparkSession
         self.stage = Stage(self.spark, "jaccard_join")
 
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """Members of groups that share a prefix shingle, or the group itself, by the ``key`` they share."""
-        members = self.stage.save(
-            rows.where("n > 0").groupBy("set_id").agg(*[F.min(c).alias(c) for c in ("group_id", "n", *SIGNATURE)]),
-            "members",
-        )
+    def shared_keys(self, rows: DataFrame, members: DataFrame) -> DataFrame:
+        """Groups by the prefix shingles that they share with others, and by a ``key`` of their own if crowded."""
         tokens = rows.select("group_id", F.explode("prefix").alias("key"))
         span = tokens.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
         shared = self.stage.save(span.where("low != high").select("key"), "shared")
         between = tokens.join(shared, "key", "left_semi").distinct()
         crowded = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
         within = crowded.select("group_id", F.xxhash64("group_id").alias("key"))
-        groups = self.stage.save(between.select("group_id", "key").union(within), "groups")
-        return self.stage.save(groups.join(members, "group_id").drop("group_id"), "candidates")
+        return self.stage.save(between.select("group_id", "key").union(within), "groups")
+
+    def hub_pairs(self, groups: DataFrame, members: DataFrame) -> DataFrame:
+        """Every set with one hub that it may match; each key has a hub of its own.
 
-    def hub_pairs(self, rows: DataFrame) -> DataFrame:
-        """Every set with one hub that it may match; each key has a hub of its own."""
+        Groups take the keys with the smallest hashes, so similar groups mostly take the same.
+        """
+        picks = groups.groupBy("group_id").agg(
+            *[F.min(F.xxhash64(F.lit(i), "key")).alias(f"k{i}") for i in range(HUB_KEYS)]
+        )
+        keys = picks.select("group_id", F.explode(F.array_distinct(F.array(*[f"k{i}" for i in range(HUB_KEYS)]))).alias("key"))
+        rows = self.stage.save(self.stage.save(keys, "picks").join(members, "group_id"), "picked")
         hub = F.min(F.struct(F.xxhash64("key", "set_id").alias("rank"), "set_id", "n", *SIGNATURE))
         hubs = self.stage.save(rows.groupBy("key").agg(hub.alias("h")).select("key", "h.*").drop("rank"), "hubs")
         met = rows.alias("a").join(hubs.alias("b"), F.col("a.key") == F.col("b.key")).where(
@@ -136,18 +141,25 @@ class JaccardJoin:
         )
         return met.groupBy(F.col("a.set_id").alias("a")).agg(F.min("b.set_id").alias("b"))
 
-    def open_pairs(self, rows: DataFrame, labels: DataFrame) -> DataFrame:
+    def open_pairs(self, groups: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
         """All pairs of different components that share a key and may match.
 
         In each key, the rows outside its largest component meet all others.
         """
         known = labels.select(F.col("node").alias("set_id"), "label")
         placed = self.stage.save(
-            rows.join(known, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")), "placed"
+            members.join(known, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")), "placed"
+        )
+        spans = self.stage.save(
+            placed.groupBy("group_id").agg(F.min("label").alias("low"), F.max("label").alias("high")), "spans"
         )
+        reach = groups.join(spans, "group_id").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        unsettled = self.stage.save(reach.where("low != high").select("key"), "unsettled")
+        left = self.stage.save(groups.join(unsettled, "key", "left_semi"), "left")
+        placed = self.stage.save(left.join(placed, "group_id").drop("group_id"), "unsettled_sets")
         parts = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("c"))
-        main = parts.groupBy("key").agg(F.max(F.struct("c", "label")).alias("top"), F.count(F.lit(1)).alias("parts"))
-        mixed = self.stage.save(main.where("parts > 1").select("key", F.col("top.label").alias("main")), "mixed")
+        main = parts.groupBy("key").agg(F.max(F.struct("c", "label")).alias("top"))
+        mixed = self.stage.save(main.select("key", F.col("top.label").alias("main")), "mixed")
         inside = self.stage.save(placed.join(mixed, "key"), "inside")
         a, b = inside.where("label != main").alias("a"), inside.alias("b")
         met = a.join(b, F.col("a.key") == F.col("b.key")).where(
@@ -180,16 +192,13 @@ class JaccardJoin:
                      pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))], names=["set_id", "tokens"])
 
         sets = self.docs.mapInArrow(read, "set_id long, tokens array<long>")
-        sets = self.stage.save(sets.join(ends, "set_id", "left_semi"), f"{name}_sets")
         both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x")), "a").join(
             sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y")), "b"
         )
         common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("i"), (F.size("x") + F.size("y")).alias("n"))
-        edges = self.stage.save(
+        return self.stage.save(
             common.where(100 * F.col("i") >= self.percent * (F.col("n") - F.col("i"))).select("a", "b"), f"{name}_edges"
         )
-        self.stage.drop(f"{name}_sets")
-        return edges
 
     def run(self) -> DataFrame:
         width = self.width
@@ -201,10 +210,14 @@ class JaccardJoin:
         counts = count_cells(self.docs, all_shingles, FREQUENCY_BITS)
         frequencies = self.spark.sparkContext.broadcast(counts)
         rows = self.stage.save(describe(self.docs, width, self.percent, frequencies), "rows")
-        candidates = self.candidates(rows)
-        edges = self.verified(self.hub_pairs(candidates), rows, "hub")
+        members = self.stage.save(
+            rows.where("n > 0").groupBy("set_id").agg(*[F.min(c).alias(c) for c in ("group_id", "n", *SIGNATURE)]),
+            "members",
+        )
+        groups = self.shared_keys(rows, members)
+        edges = self.verified(self.hub_pairs(groups, members), rows, "hub")
         labels = components(edges, self.stage, "first")
-        more = self.verified(self.open_pairs(candidates, labels), rows, "open")
+        more = self.verified(self.open_pairs(groups, members, labels), rows, "open")
         labels = components(edges.union(more), self.stage, "last")
         known = labels.select(F.col("node").alias("set_id"), "label")
         placed = self.stage.save(

@@ -113,20 +113,22 @@ def conversations(messages: DataFrame) -> DataFrame:
         ),
         "place_0",
     )
-    turn = 0
-    while True:  # every round doubles the distance that a message looks up
-        above = place.select(F.col("message_id").alias("top"), F.col("top").alias("__top"), F.col("depth").alias("__up"))
+    found, looking, turn = place.where("depth = 0"), place.where("depth > 0"), 0
+    while not looking.isEmpty():  # every round doubles the distance that a message looks up
         turn += 1
-        nxt = stage.save(
-            place.join(above, "top").select(
+        above = found.unionByName(looking).select(
+            F.col("message_id").alias("top"), F.col("top").alias("__top"), F.col("depth").alias("__up")
+        )
+        moved = stage.save(
+            looking.join(above, "top").select(
                 "message_id", "parent_id", F.col("__top").alias("top"), (F.col("depth") + F.col("__up")).alias("depth"),
-                (F.col("__up") > 0).alias("moved"),
+                (F.col("__up") > 0).alias("looking"),
             ),
             f"place_{turn}",
         )
-        place = nxt.drop("moved")
-        if nxt.where("moved").isEmpty():
-            break
+        found = found.unionByName(moved.where(~F.col("looking")).drop("looking"))
+        looking = moved.where("looking").drop("looking")
+    place = found
     own = F.array_join(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["words"]), "\n")
     return parsed.join(place, "message_id").select(
         F.col("top").alias("conversation_id"), "depth", "sent_at", "message_id", "parent_id", "author",
