@@ -11,8 +11,9 @@ are never all listed. Equal sets collapse to one row. Then every set is
 compared with the hubs of a few of its shared shingles and linked to one that
 it matches. What remains are sets that share any prefix shingle with a set of
 another component; these are all compared. Comparing starts with a 512-bit
-parity signature, which bounds the sets' difference from below, and ends with
-the exact intersection. No link between different components is lost.
+parity signature, which bounds the sets' difference from below, goes on with a
+finer one and ends with the exact intersection. No link between different
+components is lost.
 
 Defined cases: letters A to Z are lower-cased and words end at ASCII white
 space; a text with fewer words than a shingle is one shingle; null texts and
@@ -39,6 +40,8 @@ FREQUENCY_BITS, MEMBER_BITS = 20, 22
 #: Shared shingles per group whose hubs its members are compared with first.
 HUB_KEYS = 6
 SIGNATURE = [f"s{i}" for i in range(8)]
+#: Bits of the finer signature, which only compared sets get.
+FINE_BITS = 4096
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -60,12 +63,12 @@ def digest(values: np.ndarray, seed: int) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes(), seed)).astype(np.int64))
 
 
-def signature(tokens: np.ndarray) -> np.ndarray:
-    """Parity of the number of tokens that fall on each of 512 bits, as eight longs.
+def signature(tokens: np.ndarray, bits: int = 512) -> np.ndarray:
+    """Parity of the number of tokens that fall on each of ``bits`` bits, as longs.
 
     Signatures differ in at most as many bits as the sets differ in tokens.
     """
-    odd = np.bincount((tokens & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -98,12 +101,16 @@ def describe(docs: DataFrame, width: int, percent: int, frequencies) -> DataFram
     return docs.mapInArrow(run, f"id long, n long, set_id long, group_id long, prefix array<long>, {longs}")
 
 
+def most_apart(m: Column, n: Column, percent: int) -> Column:
+    """Tokens in which sets of ``m`` and ``n`` tokens differ at most if they reach the threshold."""
+    return m + n - 2 * F.ceil(percent * (m + n) / F.lit(100 + percent))
+
+
 def may_match(a: str, b: str, percent: int) -> Column:
     """Whether sizes and signatures of the rows aliased ``a`` and ``b`` allow the threshold."""
     m, n = F.col(f"{a}.n"), F.col(f"{b}.n")
-    overlap = F.ceil(percent * (m + n) / F.lit(100 + percent))
     bits = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SIGNATURE), F.lit(0))
-    return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & (bits <= m + n - 2 * overlap)
+    return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & (bits <= most_apart(m, n, percent))
 
 
 class JaccardJoin:
@@ -170,7 +177,11 @@ class JaccardJoin:
         return met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
     def verified(self, pairs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-        """The pairs whose exact intersection reaches the threshold."""
+        """The pairs whose exact intersection reaches the threshold.
+
+        The sets are stored once. Their finer signatures drop most pairs just
+        below the threshold before any whole set is shuffled.
+        """
         pairs = self.stage.save(pairs, f"{name}_pairs")
         ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         first = rows.groupBy("set_id").agg(F.min("id").alias("id"))
@@ -188,17 +199,32 @@ class JaccardJoin:
                 wanted = np.flatnonzero((chosen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1)
                 found = [shingles(batch.column(1)[i].as_py(), width) for i in wanted.tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([digest(t, 1) for t in found], pa.int64()),
-                     pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))], names=["set_id", "tokens"])
+                    [pa.array([digest(t, 1) for t in found], pa.int64()), pa.array([len(t) for t in found], pa.int64()),
+                     pa.array([signature(t, FINE_BITS) for t in found], pa.list_(pa.int64())),
+                     pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))],
+                    names=["set_id", "n", "fine", "tokens"])
 
-        sets = self.docs.mapInArrow(read, "set_id long, tokens array<long>")
-        both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("x")), "a").join(
-            sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("y")), "b"
+        sets = self.stage.save(
+            self.docs.mapInArrow(read, "set_id long, n long, fine array<long>, tokens array<long>"), f"{name}_sets"
+        )
+
+        def with_sets(pairs: DataFrame, column: str) -> DataFrame:
+            """Size and ``column`` of both sets of every pair, as the structs ``x`` and ``y``."""
+            side = lambda end, out: sets.select(F.col("set_id").alias(end), F.struct("n", F.col(column).alias("v")).alias(out))
+            return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+
+        bits = F.aggregate(
+            F.zip_with("x.v", "y.v", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+        )
+        near = with_sets(pairs, "fine").where(bits <= most_apart(F.col("x.n"), F.col("y.n"), self.percent))
+        common = with_sets(self.stage.save(near.select("a", "b"), f"{name}_near"), "tokens").select(
+            "a", "b", F.size(F.array_intersect("x.v", "y.v")).alias("i"), (F.col("x.n") + F.col("y.n")).alias("n")
         )
-        common = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("i"), (F.size("x") + F.size("y")).alias("n"))
-        return self.stage.save(
+        edges = self.stage.save(
             common.where(100 * F.col("i") >= self.percent * (F.col("n") - F.col("i"))).select("a", "b"), f"{name}_edges"
         )
+        self.stage.drop(f"{name}_sets")
+        return edges
 
     def run(self) -> DataFrame:
         width = self.width
