@@ -268,8 +268,8 @@ def workbook_area_year(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def rates_by_area(sheet_rows: DataFrame, population: DataFrame) -> DataFrame:
-    """Counts and rates per 100,000 residents per area and year, over all workbooks.
+def area_counts(sheet_rows: DataFrame) -> DataFrame:
+    """Counts per area and year, over all workbooks.
 
     Counts are summed per workbook first, so the join with workbook titles
     and the final grouping see one row per file.
@@ -277,7 +277,12 @@ def rates_by_area(sheet_rows: DataFrame, population: DataFrame) -> DataFrame:
     clean = offense_clean(sheet_rows)
     per_file = detail_rows(clean).groupBy("file_name").agg(*[F.sum(c).alias(c) for c in SHARED])
     titled = workbook_area_year(sheet_rows).join(per_file, "file_name", "left")
-    per_area = titled.groupBy("area", "year").agg(*[F.sum(c).alias(c) for c in SHARED])
+    return titled.groupBy("area", "year").agg(*[F.sum(c).alias(c) for c in SHARED])
+
+
+def rates_by_area(sheet_rows: DataFrame, population: DataFrame) -> DataFrame:
+    """Counts and rates per 100,000 residents per area and year."""
+    per_area = area_counts(sheet_rows)
     pop = population_by_area_year(population)
     joined = per_area.join(pop, ["area", "year"], "left")
     return joined.select(
@@ -320,12 +325,44 @@ def risk_tiers(rates: DataFrame) -> DataFrame:
     return ranked.select("*", tier.alias("tier")).unionByName(unrated)
 
 
-def year_over_year(sheet_rows: DataFrame) -> DataFrame:
-    """Incidents per area, year and category, against the same figure a year before."""
+def area_offenses(sheet_rows: DataFrame) -> DataFrame:
+    """Incidents per area, year and offense category."""
     detail = detail_rows(offense_clean(sheet_rows)).where(F.col("offense_category").isNotNull())
     keyed = detail.select("file_name", collapse_space("offense_category").alias("offense_category"), "incidents")
     titled = keyed.join(workbook_area_year(sheet_rows), "file_name", "inner")
-    cur = titled.groupBy("area", "year", "offense_category").agg(F.sum("incidents").alias("incidents"))
+    return titled.groupBy("area", "year", "offense_category").agg(F.sum("incidents").alias("incidents"))
+
+
+def _top_areas(rated: DataFrame, measure: str, k: int) -> DataFrame:
+    """The ``k`` areas with the highest ``measure`` per year and category; a group has one row per area."""
+    order = [F.col(measure).desc(), F.col("area").asc_nulls_last()]
+    top = top_rows_within(rated.where(F.col(measure).isNotNull()), ["year", "offense_category"], order, k)
+    return top.select("year", "offense_category", F.col("position").cast("int"), "area", "incidents", measure)
+
+
+def rate_leaderboard(sheet_rows: DataFrame, population: DataFrame, k: int = 15) -> DataFrame:
+    """The areas with the most incidents per 100,000 residents, per year and offense category."""
+    rated = area_offenses(sheet_rows).join(population_by_area_year(population), ["area", "year"]).withColumn(
+        "incidents_per_100k", rate_per_capita("incidents", F.col("population"))
+    )
+    return _top_areas(rated, "incidents_per_100k", k)
+
+
+def share_leaderboard(sheet_rows: DataFrame, k: int = 10) -> DataFrame:
+    """The areas where a category makes up the largest share of all incidents, per year and category."""
+    totals = area_counts(sheet_rows).select(
+        F.col("area").alias("__a"), F.col("year").alias("__y"), F.col("incidents").alias("__total")
+    )
+    same = F.col("area").eqNullSafe(F.col("__a")) & F.col("year").eqNullSafe(F.col("__y"))
+    shares = area_offenses(sheet_rows).join(totals, same).withColumn(
+        "incident_share", F.try_divide("incidents", "__total")
+    )
+    return _top_areas(shares, "incident_share", k)
+
+
+def year_over_year(sheet_rows: DataFrame) -> DataFrame:
+    """Incidents per area, year and category, against the same figure a year before."""
+    cur = area_offenses(sheet_rows)
     prev = cur.select(
         F.col("area").alias("__a"), (F.col("year") + 1).alias("__y"),
         F.col("offense_category").alias("__c"), F.col("incidents").alias("prev_incidents"),

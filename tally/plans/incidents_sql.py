@@ -185,7 +185,7 @@ SELECT year, area, CAST(rank() OVER (PARTITION BY year ORDER BY incidents_per_10
 FROM rates_by_area WHERE incidents_per_100k IS NOT NULL
 """
 
-OFFENSE_YEAR_OVER_YEAR = "WITH" + _CELLS_CTE + "," + _TITLE_CTE + f""",
+_AREA_OFFENSES_CTE = f"""
 k AS (
   SELECT d.file_name, {_trim(f"regexp_replace(d.offense_category, '{_WS}+', ' ', 'g')")} AS offense_category, d.incidents
   FROM detail d WHERE d.offense_category IS NOT NULL
@@ -193,7 +193,26 @@ k AS (
 cur AS (
   SELECT t.area, t.year, k.offense_category, sum(k.incidents) AS incidents
   FROM k JOIN titles t ON t.file_name = k.file_name GROUP BY 1, 2, 3
+)"""
+
+_TOP_AREAS = """
+SELECT year, offense_category, CAST(position AS INTEGER) AS position, area, incidents, {measure} FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, offense_category ORDER BY {measure} DESC, area) AS position
+  FROM (SELECT c.*, {value} AS {measure} FROM cur c JOIN rates_by_area r
+        ON r.area IS NOT DISTINCT FROM c.area AND r.year IS NOT DISTINCT FROM c.year)
+  WHERE {measure} IS NOT NULL
+) WHERE position <= {k}
+"""
+
+OFFENSE_RATE_LEADERBOARD = "WITH" + _RATES_BY_AREA_CTE + "," + _AREA_OFFENSES_CTE + _TOP_AREAS.format(
+    measure="incidents_per_100k", value="c.incidents / nullif(r.population, 0) * 100000", k=15
 )
+
+OFFENSE_SHARE_LEADERBOARD = "WITH" + _RATES_BY_AREA_CTE + "," + _AREA_OFFENSES_CTE + _TOP_AREAS.format(
+    measure="incident_share", value="c.incidents / nullif(r.incidents, 0)", k=10
+)
+
+OFFENSE_YEAR_OVER_YEAR = "WITH" + _CELLS_CTE + "," + _TITLE_CTE + "," + _AREA_OFFENSES_CTE + """
 SELECT c.area, c.year, c.offense_category, c.incidents, p.incidents AS prev_incidents,
        c.incidents - p.incidents AS change, (c.incidents - p.incidents) / nullif(p.incidents, 0) AS pct_change
 FROM cur c LEFT JOIN cur p

@@ -66,3 +66,11 @@ def offense_risk_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def offense_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.year_over_year(_rows(spark, folder))
+
+
+def offense_rate_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.rate_leaderboard(_rows(spark, folder), _population(spark, folder))
+
+
+def offense_share_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.share_leaderboard(_rows(spark, folder))

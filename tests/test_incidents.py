@@ -24,6 +24,8 @@ CASES = [
     (R.offense_rates_national, S.OFFENSE_RATES_NATIONAL, ["file_name", "row_index"]),
     (R.offense_rates_by_area, S.OFFENSE_RATES_BY_AREA, ["area", "year"]),
     (R.area_rate_leaderboard, S.AREA_RATE_LEADERBOARD, ["year", "area"]),
+    (R.offense_rate_leaderboard, S.OFFENSE_RATE_LEADERBOARD, ["year", "offense_category", "position"]),
+    (R.offense_share_leaderboard, S.OFFENSE_SHARE_LEADERBOARD, ["year", "offense_category", "position"]),
     (R.offense_year_over_year, S.OFFENSE_YEAR_OVER_YEAR, ["area", "year", "offense_category"]),
 ]
 
