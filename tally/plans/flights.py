@@ -14,10 +14,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.columns import bin_right_closed, clip
+from tally.functions.columns import bin_right_closed, clip, collapse_space
 from tally.operators import modeling
 from tally.operators.measures import pivot_mean
 from tally.operators.ordering import exact_auc, top_rows
@@ -48,6 +48,11 @@ def distinct_flights(flights: DataFrame) -> DataFrame:
     return flights.distinct()
 
 
+def different_ends() -> Column:
+    """False only for flights whose ends are known and equal."""
+    return ~F.coalesce(F.col("origin") == F.col("dest"), F.lit(False))
+
+
 def flights_clean(flights: DataFrame, closed: str = "right") -> DataFrame:
     """Drop same-airport routes, cap delay minutes and add distance and hour bins.
 
@@ -55,8 +60,7 @@ def flights_clean(flights: DataFrame, closed: str = "right") -> DataFrame:
     ``closed="left"`` the bins are left-closed instead (hour labels then match
     the hours they name).
     """
-    same_ends = F.col("origin").isNotNull() & F.col("dest").isNotNull() & (F.col("origin") == F.col("dest"))
-    kept = distinct_flights(flights.where(~same_ends))
+    kept = distinct_flights(flights.where(different_ends()))
     return kept.select(
         "flight_id", "flight_date", "carrier", "origin", "dest", "month", "day_of_week",
         "sched_dep_hour", "distance_miles", "delayed_15min",
@@ -164,6 +168,27 @@ def delay_minutes_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def cancellation_reasons(flights: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Cancelled flights per month and reason, as shares of the month's cancellations and of all its flights.
+
+    Reasons that differ in case or spacing are one; missing and empty ones
+    form the null reason. Only two flight columns are shuffled, and the
+    windows run over one row per month, outcome and reason.
+    """
+    months = distinct_flights(flights.where(different_ends()).select("flight_id", "month"))
+    reason = F.lower(collapse_space("cancellation_reason"))
+    outcome = cancellations.select(
+        "flight_id", "cancelled", F.when(F.col("cancelled") & (reason != ""), reason).alias("reason")
+    )
+    counts = months.join(outcome, "flight_id").groupBy("month", "cancelled", "reason").agg(F.count(F.lit(1)).alias("n"))
+    month = Window.partitionBy("month")
+    return counts.select(
+        "month", "reason", F.col("n").alias("cancelled"), F.col("cancelled").alias("__gone"),
+        (F.col("n") / F.sum(F.when(F.col("cancelled"), F.col("n"))).over(month)).alias("reason_share"),
+        (F.col("n") / F.sum("n").over(month)).alias("cancellation_rate"),
+    ).where("__gone").drop("__gone")
+
+
 def delay_risk_score(flights: DataFrame, hubs: tuple[str, ...] = HUBS) -> DataFrame:
     """Rule-based delay probability of every distinct flight.
 

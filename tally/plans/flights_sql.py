@@ -141,3 +141,16 @@ UNION ALL SELECT DISTINCT 'day_of_week_' || CAST(day_of_week AS VARCHAR), 'indic
 UNION ALL SELECT 'sched_dep_hour', 'numeric'
 UNION ALL SELECT 'distance_miles', 'numeric'
 """
+
+_REASON = r"lower(regexp_replace(cancellation_reason, '[\t\n\x0B\f\r\x{85}\p{Z}]+', ' ', 'g'))"
+
+CANCELLATION_REASONS = "WITH" + _CLEAN_CTE + f""",
+j AS (
+  SELECT f.month, c.cancelled, nullif(trim({_REASON}), '') AS reason
+  FROM flights_clean f JOIN flight_cancellations c ON c.flight_id = f.flight_id
+),
+t AS (SELECT month, count(*) AS flights, count_if(cancelled) AS gone FROM j GROUP BY month)
+SELECT j.month, j.reason, CAST(count(*) AS BIGINT) AS cancelled,
+       count(*) / any_value(t.gone) AS reason_share, count(*) / any_value(t.flights) AS cancellation_rate
+FROM j JOIN t ON t.month = j.month WHERE j.cancelled GROUP BY j.month, j.reason
+"""

@@ -360,6 +360,20 @@ def share_leaderboard(sheet_rows: DataFrame, k: int = 10) -> DataFrame:
     return _top_areas(shares, "incident_share", k)
 
 
+def category_trend(sheet_rows: DataFrame) -> DataFrame:
+    """Incidents per year and offense category over all areas, against the same figure a year before.
+
+    The window runs over one row per category and year.
+    """
+    per_year = area_offenses(sheet_rows).groupBy("year", "offense_category").agg(F.sum("incidents").alias("incidents"))
+    before = F.sum("incidents").over(Window.partitionBy("offense_category").orderBy("year").rangeBetween(-1, -1))
+    change = F.col("incidents") - F.col("prev_incidents")
+    return per_year.withColumn("prev_incidents", F.when(F.col("year").isNotNull(), before)).select(
+        "year", "offense_category", "incidents", "prev_incidents",
+        change.alias("change"), F.try_divide(change, F.col("prev_incidents")).alias("pct_change"),
+    )
+
+
 def year_over_year(sheet_rows: DataFrame) -> DataFrame:
     """Incidents per area, year and category, against the same figure a year before."""
     cur = area_offenses(sheet_rows)

@@ -218,3 +218,10 @@ SELECT c.area, c.year, c.offense_category, c.incidents, p.incidents AS prev_inci
 FROM cur c LEFT JOIN cur p
   ON p.area IS NOT DISTINCT FROM c.area AND p.year + 1 IS NOT DISTINCT FROM c.year AND p.offense_category = c.offense_category
 """
+
+OFFENSE_CATEGORY_TREND = "WITH" + _CELLS_CTE + "," + _TITLE_CTE + "," + _AREA_OFFENSES_CTE + """,
+t AS (SELECT year, offense_category, sum(incidents) AS incidents FROM cur GROUP BY 1, 2)
+SELECT t.year, t.offense_category, t.incidents, p.incidents AS prev_incidents,
+       t.incidents - p.incidents AS change, (t.incidents - p.incidents) / nullif(p.incidents, 0) AS pct_change
+FROM t LEFT JOIN t p ON p.year + 1 = t.year AND p.offense_category = t.offense_category
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,36 @@ def retail_analytics_job(spark: SparkSession, folder: str, out: str | None = Non
     return _counts(spark, counts)
 
 
+def retail_load_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the retail rows that meet every rule, and quarantine the others with the rules they break.
+
+    A row also needs its parent rows to have been loaded, so the tables load
+    in order. Stored per table: ``loaded/`` and ``quarantine/`` (all columns
+    and ``broken_rules``), replacing earlier runs. Returns one row per
+    rejected row and broken rule.
+    """
+    out = out or job_folder(spark, "retail_load_job", hashlib.sha256(folder.encode()).hexdigest()[:16])
+    links = {
+        "products": {}, "customers": {}, "retail_orders": {"customer_id": "customers"},
+        "retail_order_items": {"order_id": "retail_orders", "product_id": "products"},
+    }
+    loaded, rejected = {}, []
+    for name, rules in retail.row_rules().items():
+        rows = read_table(spark, folder, name)
+        if name == "retail_order_items":
+            rows = retail.distinct_items(rows)
+        parents = {key: loaded[parent] for key, parent in links[name].items()}
+        materialize(retail.checked_rows(rows, rules, parents), f"{out}/checked/{name}")
+        checked, passed = spark.read.parquet(f"{out}/checked/{name}"), F.size("broken_rules") == 0
+        materialize(checked.where(passed).drop("broken_rules"), f"{out}/loaded/{name}")
+        materialize(checked.where(~passed), f"{out}/quarantine/{name}")
+        loaded[name] = spark.read.parquet(f"{out}/loaded/{name}")
+        rejected.append(spark.read.parquet(f"{out}/quarantine/{name}").select(
+            F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("row_key"), F.explode("broken_rules").alias("rule")
+        ))
+    return reduce(DataFrame.unionByName, rejected)
+
+
 def workforce_analytics_job(
     spark: SparkSession, folder: str, out: str | None = None, as_of: dt.date | str = workforce.AS_OF
 ) -> DataFrame:

@@ -13,7 +13,8 @@ tenth of all items never becomes one hot task either way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,6 +135,33 @@ def cohort_retention(orders: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
+def cohort_lifetime_value(orders: DataFrame, order_fin: DataFrame, months: int = 12) -> DataFrame:
+    """Revenue per customer that each first-order cohort has brought in by each of its first months.
+
+    Months after the latest order of the table have no row; months without
+    orders do. The running total covers at most ``months`` rows per cohort.
+    """
+    month = F.trunc("order_date", "month")
+    first = orders.where(F.col("order_date").isNotNull()).groupBy("customer_id").agg(
+        F.trunc(F.min("order_date"), "month").alias("__cohort")
+    )
+    latest = orders.select(F.max("order_date")).scalar()
+    final = F.least(F.lit(months - 1), month_number(latest) - month_number("__cohort"))
+    spine = first.groupBy("__cohort").agg(F.count(F.lit(1)).alias("customers")).select(
+        "__cohort", "customers", F.explode(F.sequence(F.lit(0), final)).alias("month_index")
+    )
+    dated = order_fin.where(F.col("order_date").isNotNull()).join(first, "customer_id")
+    spent = dated.groupBy("__cohort", (month_number(month) - month_number("__cohort")).alias("month_index")).agg(
+        F.sum("order_revenue").alias("revenue")
+    )
+    rows = spine.join(spent, ["__cohort", "month_index"], "left").fillna(0.0, ["revenue"])
+    running = F.sum("revenue").over(Window.partitionBy("__cohort").orderBy("month_index"))
+    return rows.withColumn("cumulative_revenue", running).select(
+        month_key("__cohort").alias("cohort_month"), "month_index", "customers", "revenue", "cumulative_revenue",
+        (F.col("cumulative_revenue") / F.col("customers")).alias("value_per_customer"),
+    )
+
+
 def rfm_scores(
     orders: DataFrame,
     order_fin: DataFrame,
@@ -258,6 +286,34 @@ def product_revenue_leaderboard(finance: DataFrame, products: DataFrame, k: int
     return top
 
 
+def product_pair_affinity(items: DataFrame) -> DataFrame:
+    """How often two products are in the same order, and how much more often than by chance.
+
+    Items are clustered by order once, which serves the copy removal and both
+    sides of the pairing; pairs are counted in every task before the shuffle.
+    An order has few products, so it adds few pairs.
+    """
+    held = items.select("order_id", "product_id").repartition("order_id").distinct()
+    a, b = (held.select("order_id", F.col("product_id").alias(n)) for n in ("product_a", "product_b"))
+    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together")
+    )
+    per = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    orders = items.select(F.count_distinct("order_id")).scalar()
+    together, n_a, n_b = F.col("orders_together"), F.col("__a"), F.col("__b")
+    return (
+        pairs.join(per.select(F.col("product_id").alias("product_a"), F.col("n").alias("__a")), "product_a")
+        .join(per.select(F.col("product_id").alias("product_b"), F.col("n").alias("__b")), "product_b")
+        .select(
+            "product_a", "product_b", "orders_together",
+            (together / orders).alias("support"),
+            (together / n_a).alias("confidence_ab"),
+            (together / n_b).alias("confidence_ba"),
+            ((together / orders) / ((n_a / orders) * (n_b / orders))).alias("lift"),
+        )
+    )
+
+
 def channel_key(c: Column | str) -> Column:
     """Acquisition channel with all white space removed, lower-cased."""
     return normalize_label(c)
@@ -405,34 +461,41 @@ def key_audit(products, customers, orders, items) -> DataFrame:
     return out
 
 
+def row_rules() -> dict[str, dict[str, Column]]:
+    """The schema's rules per table; a rule's column is true for rows that break it."""
+    return {
+        "products": quality.not_null_rules(["category", "name", "unit_cost", "unit_price"]),
+        "customers": {
+            **quality.not_null_rules(["signup_date", "acquisition_channel"]),
+            "channel_allowed": ~F.col("acquisition_channel").isin(*CHANNELS),
+        },
+        "retail_orders": quality.not_null_rules(["customer_id", "order_date"]),
+        "retail_order_items": {
+            **quality.not_null_rules(["order_id", "product_id", "quantity"]),
+            "quantity_positive": ~(F.col("quantity") > 0),
+        },
+    }
+
+
 def row_rule_audit(products, customers, orders, items) -> DataFrame:
     """Not-null, allowed-channel and positive-quantity rule violations (13 rows)."""
-    parts = [
-        quality.audit_row_rules(
-            products, "products", quality.not_null_rules(["category", "name", "unit_cost", "unit_price"])
-        ),
-        quality.audit_row_rules(
-            customers,
-            "customers",
-            {
-                **quality.not_null_rules(["signup_date", "acquisition_channel"]),
-                "channel_allowed": ~F.col("acquisition_channel").isin(*CHANNELS),
-            },
-        ),
-        quality.audit_row_rules(orders, "retail_orders", quality.not_null_rules(["customer_id", "order_date"])),
-        quality.audit_row_rules(
-            items,
-            "retail_order_items",
-            {
-                **quality.not_null_rules(["order_id", "product_id", "quantity"]),
-                "quantity_positive": ~(F.col("quantity") > 0),
-            },
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = zip((products, customers, orders, items), row_rules().items())
+    return reduce(DataFrame.unionByName, [quality.audit_row_rules(df, name, rules) for df, (name, rules) in tables])
+
+
+def checked_rows(rows: DataFrame, rules: Mapping[str, Column], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``broken_rules``, the names of the rules that each row breaks.
+
+    ``parents`` maps a link column to the table, with a column of the same
+    name, that must hold its values; a missing one breaks ``parent:<column>``.
+    """
+    tests = dict(rules)
+    for key, parent in parents.items():
+        known = parent.select(F.col(key).alias(f"__{key}")).distinct()
+        rows = rows.join(known, F.col(key) == F.col(f"__{key}"), "left")
+        tests[f"parent:{key}"] = F.col(key).isNotNull() & F.col(f"__{key}").isNull()
+    broken = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
+    return rows.withColumn("broken_rules", broken).drop(*[f"__{key}" for key in parents])
 
 
 def orphan_audit(customers, orders, items, products) -> DataFrame:

@@ -275,3 +275,80 @@ UNION ALL SELECT 'customers', CAST(count(*) AS BIGINT), CAST(3 AS INTEGER) FROM
 UNION ALL SELECT 'retail_orders', CAST(count(*) AS BIGINT), CAST(3 AS INTEGER) FROM retail_orders
 UNION ALL SELECT 'retail_order_items', CAST(count(*) AS BIGINT), CAST(4 AS INTEGER) FROM retail_order_items
 """
+
+COHORT_LIFETIME_VALUE = "WITH" + _ORDER_FINANCE_CTE + """,
+c AS (
+  SELECT customer_id, date_trunc('month', min(order_date)) AS cohort
+  FROM retail_orders WHERE order_date IS NOT NULL GROUP BY customer_id
+),
+s AS (
+  SELECT cohort, count(*) AS customers, i.i AS month_index FROM c, range(0, 12) i(i)
+  WHERE cohort + to_months(CAST(i.i AS INTEGER)) <= (SELECT max(order_date) FROM retail_orders)
+  GROUP BY cohort, i.i
+),
+r AS (
+  SELECT c.cohort, date_diff('month', c.cohort, date_trunc('month', f.order_date)) AS month_index,
+         sum(f.order_revenue) AS revenue
+  FROM order_finance f JOIN c ON c.customer_id = f.customer_id WHERE f.order_date IS NOT NULL GROUP BY 1, 2
+),
+j AS (
+  SELECT s.*, coalesce(r.revenue, 0) AS revenue
+  FROM s LEFT JOIN r ON r.cohort = s.cohort AND r.month_index = s.month_index
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(month_index AS INTEGER) AS month_index,
+       CAST(customers AS BIGINT) AS customers, revenue,
+       sum(revenue) OVER (PARTITION BY cohort ORDER BY month_index) AS cumulative_revenue,
+       sum(revenue) OVER (PARTITION BY cohort ORDER BY month_index) / customers AS value_per_customer
+FROM j
+"""
+
+PRODUCT_PAIR_AFFINITY = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM retail_order_items),
+n AS (SELECT product_id, count(*) AS n FROM h GROUP BY product_id),
+o AS (SELECT count(DISTINCT order_id) AS orders FROM retail_order_items),
+p AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together
+  FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, CAST(together AS BIGINT) AS orders_together, together / orders AS support,
+       together / na.n AS confidence_ab, together / nb.n AS confidence_ba,
+       (together / orders) / ((na.n / orders) * (nb.n / orders)) AS lift
+FROM p JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b, o
+"""
+
+RETAIL_LOAD_REJECTIONS = """
+WITH p AS (SELECT * FROM (
+  SELECT product_id AS row_key, unnest([
+    CASE WHEN category IS NULL THEN 'not_null:category' END, CASE WHEN name IS NULL THEN 'not_null:name' END,
+    CASE WHEN unit_cost IS NULL THEN 'not_null:unit_cost' END, CASE WHEN unit_price IS NULL THEN 'not_null:unit_price' END
+  ]) AS rule FROM products) WHERE rule IS NOT NULL
+),
+c AS (SELECT * FROM (
+  SELECT customer_id AS row_key, unnest([
+    CASE WHEN signup_date IS NULL THEN 'not_null:signup_date' END,
+    CASE WHEN acquisition_channel IS NULL THEN 'not_null:acquisition_channel' END,
+    CASE WHEN acquisition_channel NOT IN ('ads', 'organic', 'referral', 'partner') THEN 'channel_allowed' END
+  ]) AS rule FROM customers) WHERE rule IS NOT NULL
+),
+good_c AS (SELECT customer_id FROM customers WHERE customer_id NOT IN (SELECT row_key FROM c)),
+o AS (
+  SELECT order_id AS row_key, 'not_null:customer_id' AS rule FROM retail_orders WHERE customer_id IS NULL
+  UNION ALL SELECT order_id, 'not_null:order_date' FROM retail_orders WHERE order_date IS NULL
+  UNION ALL SELECT order_id, 'parent:customer_id' FROM retail_orders WHERE customer_id NOT IN (SELECT customer_id FROM good_c)
+),
+good_o AS (SELECT order_id FROM retail_orders WHERE order_id NOT IN (SELECT row_key FROM o)),
+items AS (SELECT DISTINCT order_item_id, order_id, product_id, quantity FROM retail_order_items),
+i AS (
+  SELECT order_item_id AS row_key, 'not_null:order_id' AS rule FROM items WHERE order_id IS NULL
+  UNION ALL SELECT order_item_id, 'not_null:product_id' FROM items WHERE product_id IS NULL
+  UNION ALL SELECT order_item_id, 'not_null:quantity' FROM items WHERE quantity IS NULL
+  UNION ALL SELECT order_item_id, 'quantity_positive' FROM items WHERE quantity <= 0
+  UNION ALL SELECT order_item_id, 'parent:order_id' FROM items WHERE order_id NOT IN (SELECT order_id FROM good_o)
+  UNION ALL SELECT order_item_id, 'parent:product_id' FROM items
+  WHERE product_id NOT IN (SELECT product_id FROM products WHERE product_id NOT IN (SELECT row_key FROM p))
+)
+SELECT 'products' AS table_name, * FROM p
+UNION ALL SELECT 'customers', * FROM c
+UNION ALL SELECT 'retail_orders', * FROM o
+UNION ALL SELECT 'retail_order_items', * FROM i
+"""

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.columns import bin_right_closed, collapse_space, exact_mean_rounded, trim_space
+from tally.functions.columns import bin_right_closed, collapse_space, exact_mean_rounded, month_key, trim_space
 from tally.operators import quality
 from tally.operators.ordering import rank_desc_within, top_rows
 
@@ -152,18 +152,23 @@ def valid_month(c: Column | str) -> Column:
     return F.when(t.rlike(MONTH_PATTERN), t)
 
 
+def net_monthly_sales(sales: DataFrame) -> DataFrame:
+    """Net sales and number of entries per employee and valid month."""
+    return (
+        sales.select("employee_id", valid_month("month").alias("month"), "sales_amount")
+        .where(F.col("month").isNotNull())
+        .groupBy("employee_id", "month")
+        .agg(F.sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("entries"))
+    )
+
+
 def employee_sales_monthly(sales: DataFrame, employees: DataFrame) -> DataFrame:
     """Net sales per employee and valid month, corrections folded in.
 
     ``known_employee`` tells whether the employee has an employees row.
     Rows with a malformed month are left out (see :func:`sales_quarantine`).
     """
-    per = (
-        sales.select("employee_id", valid_month("month").alias("month"), "sales_amount")
-        .where(F.col("month").isNotNull())
-        .groupBy("employee_id", "month")
-        .agg(F.sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("entries"))
-    )
+    per = net_monthly_sales(sales)
     known = employees.select("employee_id", F.lit(True).alias("__known")).dropDuplicates(["employee_id"])
     return per.join(known, "employee_id", "left").select(
         "employee_id", "month", "sales_amount", "entries",
@@ -171,6 +176,47 @@ def employee_sales_monthly(sales: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def department_sales_monthly(sales: DataFrame, employees: DataFrame) -> DataFrame:
+    """Net sales, selling employees and their mean sales per department key and month.
+
+    Employees without a department or without an employees row form the null
+    key. Sales are summed per employee and month before the join.
+    """
+    staff = employees.groupBy("employee_id").agg(F.min(department_key("department")).alias("department_key"))
+    per = net_monthly_sales(sales).join(staff, "employee_id", "left").groupBy("department_key", "month").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.count("employee_id").alias("sellers")
+    )
+    return per.withColumn("mean_sales", F.try_divide("sales_amount", "sellers"))
+
+
+def department_headcount_monthly(employees: DataFrame, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Hires, leavers and month-end headcount per department key, from its first hire to the last month before ``as_of``.
+
+    Employees who left before they were hired, or were hired on or after
+    ``as_of``, are left out. The windows run over one row per department and
+    month with a change; quiet months are filled in afterwards.
+    """
+    end = _date(as_of)
+    last = F.trunc(F.date_sub(end, 1), "month")
+    hired, left = F.col("hire_date"), F.col("termination_date")
+    staff = employees.where((hired < end) & (left.isNull() | (left >= hired)))
+    event = lambda day, hires, leavers: F.struct(
+        F.trunc(day, "month").alias("month"), F.lit(hires).alias("hires"), F.lit(leavers).alias("leavers")
+    )
+    changes = (
+        staff.select(department_key("department").alias("department_key"), F.explode(F.array(event(hired, 1, 0), event(left, 0, 1))).alias("e"))
+        .where(F.col("e.month") <= last)
+        .groupBy("department_key", F.col("e.month").alias("__from"))
+        .agg(F.sum("e.hires").alias("hires"), F.sum("e.leavers").alias("leavers"))
+    )
+    order = Window.partitionBy("department_key").orderBy("__from")
+    until = F.coalesce(F.add_months(F.lead("__from").over(order), -1), last)
+    runs = changes.select("*", F.sum(F.col("hires") - F.col("leavers")).over(order).alias("headcount"), until.alias("__until"))
+    months = runs.withColumn("__month", F.explode(F.sequence("__from", "__until", F.expr("interval 1 month"))))
+    only_first = lambda c: F.when(F.col("__month") == F.col("__from"), F.col(c)).otherwise(F.lit(0)).cast("long").alias(c)
+    return months.select("department_key", month_key("__month").alias("month"), only_first("hires"), only_first("leavers"), "headcount")
+
+
 def sales_quarantine(sales: DataFrame) -> DataFrame:
     """Sales rows whose month is not a valid key, with their id and raw month."""
     return sales.where(valid_month("month").isNull()).select(

@@ -2,6 +2,8 @@
 
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
+_DEPARTMENT_KEY = f"lower(regexp_replace(regexp_replace(department, '{_WS}+', ' ', 'g'), '^{_WS}+|{_WS}+$', '', 'g'))"
+
 _TENURE_CTE = """
 employee_tenure AS (
   SELECT employee_id, name, department, hire_date, termination_date,
@@ -48,8 +50,7 @@ FROM employees e, range(1, 13) m(m)
 """
 
 DEPARTMENT_ATTRITION = f"""
-SELECT lower(regexp_replace(regexp_replace(department, '{_WS}+', ' ', 'g'), '^{_WS}+|{_WS}+$', '', 'g'))
-         AS department_key,
+SELECT {_DEPARTMENT_KEY} AS department_key,
        CAST(count(*) AS BIGINT) AS headcount,
        CAST(count_if(termination_date <= DATE '2025-07-01') AS BIGINT) AS leavers,
        count_if(termination_date <= DATE '2025-07-01') / count(*) AS attrition_rate,
@@ -90,3 +91,28 @@ UNION ALL SELECT 'employee_sales', 'orphan:employee_id', CAST(count(*) AS BIGINT
 FROM employee_sales s
 WHERE employee_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = s.employee_id)
 """
+
+DEPARTMENT_SALES_MONTHLY = f"""
+WITH m AS ({EMPLOYEE_SALES_MONTHLY}),
+s AS (SELECT employee_id, min({_DEPARTMENT_KEY}) AS department_key FROM employees GROUP BY employee_id)
+SELECT s.department_key, m.month, sum(m.sales_amount) AS sales_amount, CAST(count(*) AS BIGINT) AS sellers,
+       sum(m.sales_amount) / count(*) AS mean_sales
+FROM m LEFT JOIN s ON s.employee_id = m.employee_id
+GROUP BY s.department_key, m.month
+"""
+
+DEPARTMENT_HEADCOUNT_MONTHLY = f"""
+WITH e AS (
+  SELECT {_DEPARTMENT_KEY} AS department_key, hire_date, termination_date FROM employees
+  WHERE hire_date < DATE '2025-07-01' AND (termination_date IS NULL OR termination_date >= hire_date)
+),
+k AS (SELECT department_key, date_trunc('month', min(hire_date)) AS first FROM e GROUP BY department_key),
+m AS (SELECT department_key, unnest(generate_series(first, TIMESTAMP '2025-06-01', INTERVAL 1 MONTH)) AS m FROM k)
+SELECT m.department_key, strftime(m.m, '%Y-%m') AS month,
+       CAST(count_if(date_trunc('month', hire_date) = m.m) AS BIGINT) AS hires,
+       CAST(count_if(date_trunc('month', termination_date) = m.m) AS BIGINT) AS leavers,
+       CAST(count_if(hire_date <= last_day(m.m) AND (termination_date IS NULL OR termination_date > last_day(m.m)))
+            AS BIGINT) AS headcount
+FROM m JOIN e ON e.department_key IS NOT DISTINCT FROM m.department_key
+GROUP BY m.department_key, m.m
+"""

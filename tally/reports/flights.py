@@ -114,3 +114,9 @@ def delay_model_calibration(spark: SparkSession, folder: str) -> DataFrame:
 def delay_auc_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     fitted = delay_model(spark, folder)
     return flights.auc_by_carrier(flights.predictions(fitted), fitted.test)
+
+
+def cancellation_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return flights.cancellation_reasons(
+        read_table(spark, folder, "flights"), read_table(spark, folder, "flight_cancellations")
+    )

@@ -74,3 +74,7 @@ def offense_rate_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def offense_share_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.share_leaderboard(_rows(spark, folder))
+
+
+def offense_category_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.category_trend(_rows(spark, folder))

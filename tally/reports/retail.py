@@ -128,3 +128,11 @@ def retail_orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
 def retail_table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the tables as stored, whatever columns their schemas declare."""
     return retail.table_shapes(*[spark.read.parquet(table_path(folder, t)) for t in FOUR])
+
+
+def cohort_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.cohort_lifetime_value(_t(spark, folder, "retail_orders"), _order_fin(spark, folder))
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.product_pair_affinity(_t(spark, folder, "retail_order_items"))

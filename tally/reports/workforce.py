@@ -59,3 +59,11 @@ def employee_sales_monthly_report(spark: SparkSession, folder: str) -> DataFrame
 
 def workforce_data_audit(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.data_audit(_employees(spark, folder), _sales(spark, folder))
+
+
+def department_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.department_sales_monthly(_sales(spark, folder), _employees(spark, folder))
+
+
+def department_headcount_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.department_headcount_monthly(_employees(spark, folder))

@@ -1,4 +1,4 @@
-"""Declared schemas of the nine input tables.
+"""Declared schemas of the ten input tables.
 
 Reading with a declared schema keeps types stable across files and skips
 schema inference; a file whose columns do not match fails at read time.
@@ -40,6 +40,7 @@ FLIGHTS = _struct(
     ("month", I), ("day_of_week", I), ("sched_dep_hour", I), ("distance_miles", D),
     ("delayed_15min", I), ("dep_delay_minutes", D), ("ingested_at", T.TimestampNTZType()),
 )
+FLIGHT_CANCELLATIONS = _struct(("flight_id", L), ("cancelled", T.BooleanType()), ("cancellation_reason", S))
 
 TABLES: dict[str, T.StructType] = {
     "products": PRODUCTS,
@@ -51,4 +52,5 @@ TABLES: dict[str, T.StructType] = {
     "sheet_rows": SHEET_ROWS,
     "population_estimates": POPULATION_ESTIMATES,
     "flights": FLIGHTS,
+    "flight_cancellations": FLIGHT_CANCELLATIONS,
 }

@@ -26,6 +26,7 @@ CASES = [
     (R.delay_rate_by_route, S.DELAY_RATE_BY_ROUTE, ["origin", "dest"]),
     (R.delay_rate_by_bins, S.DELAY_RATE_BY_BINS, ["distance_bin", "hour_bin"]),
     (R.carrier_month_delay_rank, S.CARRIER_MONTH_DELAY_RANK, ["month", "carrier"]),
+    (R.cancellation_reasons, S.CANCELLATION_REASONS, ["month", "reason"]),
     (R.delay_risk_score, S.DELAY_RISK_SCORE, ["flight_id"]),
     (R.flights_stratified_split, S.FLIGHTS_STRATIFIED_SPLIT, ["flight_id"]),
     (R.flight_feature_names, S.FLIGHT_FEATURE_NAMES, ["feature"]),

@@ -26,6 +26,7 @@ CASES = [
     (R.area_rate_leaderboard, S.AREA_RATE_LEADERBOARD, ["year", "area"]),
     (R.offense_rate_leaderboard, S.OFFENSE_RATE_LEADERBOARD, ["year", "offense_category", "position"]),
     (R.offense_share_leaderboard, S.OFFENSE_SHARE_LEADERBOARD, ["year", "offense_category", "position"]),
+    (R.offense_category_trend, S.OFFENSE_CATEGORY_TREND, ["year", "offense_category"]),
     (R.offense_year_over_year, S.OFFENSE_YEAR_OVER_YEAR, ["area", "year", "offense_category"]),
 ]
 

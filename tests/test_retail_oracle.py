@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tally.plans import jobs
 from tally.plans import retail_sql as S
 from tally.reports import retail as R
 from tests.conftest import data_root
@@ -28,6 +29,9 @@ CASES = [
     (R.customer_order_gaps, S.CUSTOMER_ORDER_GAPS, ["customer_id"]),
     (R.item_surrogate_keys, S.ITEM_SURROGATE_KEYS, ["order_item_id"]),
     (R.retail_order_sample, S.RETAIL_ORDER_SAMPLE, ["order_id"]),
+    (R.cohort_lifetime_value, S.COHORT_LIFETIME_VALUE, ["cohort_month", "month_index"]),
+    (R.product_pair_affinity, S.PRODUCT_PAIR_AFFINITY, ["product_a", "product_b"]),
+    (jobs.retail_load_job, S.RETAIL_LOAD_REJECTIONS, ["table_name", "row_key", "rule"]),
     (R.retail_key_audit, S.RETAIL_KEY_AUDIT, ["table_name", "key_value"]),
     (R.retail_row_rule_audit, S.RETAIL_ROW_RULE_AUDIT, ["table_name", "rule"]),
     (R.retail_orphan_audit, S.RETAIL_ORPHAN_AUDIT, ["link"]),

@@ -20,6 +20,8 @@ CASES = [
     (R.monthly_sales_baseline, S.MONTHLY_SALES_BASELINE, ["employee_id", "month"]),
     (R.department_attrition, S.DEPARTMENT_ATTRITION, ["department_key"]),
     (R.employee_sales_monthly_report, S.EMPLOYEE_SALES_MONTHLY, ["employee_id", "month"]),
+    (R.department_sales_monthly, S.DEPARTMENT_SALES_MONTHLY, ["department_key", "month"]),
+    (R.department_headcount_monthly, S.DEPARTMENT_HEADCOUNT_MONTHLY, ["department_key", "month"]),
     (R.workforce_data_audit, S.WORKFORCE_DATA_AUDIT, ["table_name", "rule"]),
 ]
 
