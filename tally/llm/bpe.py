@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,25 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-#: How byte-level BPE splits a text into words before merging.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+#: How byte-level BPE splits a text into words before merging: ``L`` letters, ``N`` digits, ``S`` white space.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[L]+| ?[N]+| ?[^SLN]+|[S]+(?![^S])|[S]+"
+CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+
+
+def _word_pattern(member: Callable[[str], str]) -> str:
+    return re.sub("[LNS]", lambda m: member(CLASSES[m[0]]), PATTERN)
+
+
+def _ranges(member: str) -> str:
+    """The characters below U+10000 of a Unicode class, spelled out for the standard library."""
+    basic = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join([rf"\u{ord(run[0]):04x}-\u{ord(run[-1]):04x}" for run in regex.findall(member + "+", basic)])
+
+
+#: The same split for all texts, and a faster one for texts without characters from U+10000 on.
+WORDS = regex.compile(_word_pattern(lambda member: member))
+BASIC_WORDS = re.compile(_word_pattern(_ranges))
+BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
 #: Encoded words that a Python worker remembers, and the longest one it keeps.
 CACHE_WORDS, CACHE_CHARS = 400_000, 48
 #: Ids after which an output batch is sent, to bound a worker's memory.
@@ -40,62 +57,79 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(shifted)) for b in range(256)]
 
 
+def words(text: str) -> list[str]:
+    basic = text.isascii() or not BEYOND_BASIC.search(text)
+    return (BASIC_WORDS if basic else WORDS).findall(text)
+
+
+class WordIds(dict):
+    """Ids by word, merged on first use; long words aren't kept, and a full table starts anew."""
+
+    def __init__(self, merge: Callable[[str], tuple[int, ...]]) -> None:
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.merge(word)
+        if len(word) <= CACHE_CHARS:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Codec:
     """Merge ranks and vocabulary of one tokenizer file."""
 
     def __init__(self, tokenizer_json: str) -> None:
         spec = json.loads(tokenizer_json)
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
-        self.ids = spec["model"]["vocab"]
-        self.symbols = byte_symbols()
-        of_symbol = {s: b for b, s in enumerate(self.symbols)}
+        ids, symbols = spec["model"]["vocab"], byte_symbols()
+        # A pair of ids is one number, so that looking up its rank builds no strings.
+        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [ids[a + b] for a, b in merges]
+        self.of_byte = [ids[s] for s in symbols]
+        of_symbol = {s: b for b, s in enumerate(symbols)}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes = {i: bytes(of_symbol[c] for c in s) for s, i in self.ids.items() if s not in self.added}
+        self.bytes = {i: bytes(of_symbol[c] for c in s) for s, i in ids.items() if s not in self.added}
         self.bytes |= {i: s.encode() for s, i in self.added.items()}
         names = sorted(self.added, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache = WordIds(self.merge)
 
     def merge(self, word: str) -> tuple[int, ...]:
-        """Ids of one word."""
-        part = [self.symbols[b] for b in word.encode()]
-        size, ranks = len(part), self.ranks
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [(ranks[p], i) for i, p in enumerate(zip(part, part[1:])) if p in ranks]
+        """Ids of one word. A queue entry holds a pair's rank and, in its low 32 bits, its place."""
+        part = [self.of_byte[b] for b in word.encode()]
+        size, rank_of = len(part), self.ranks.get
+        heap = [r << 32 | i for i in range(size - 1) if (r := rank_of(part[i] << 32 | part[i + 1])) is not None]
+        if not heap:
+            return tuple(part)
         heapq.heapify(heap)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         while heap:
-            rank, i = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = after[i]
-            if j >= size or part[i] is None or ranks.get((part[i], part[j])) != rank:
+            if j >= size or part[i] < 0 or rank_of(part[i] << 32 | part[j]) != rank:
                 continue  # the pair has changed since it was queued
-            part[i] += part[j]
-            part[j] = None
+            part[i] = new = self.merged[rank]
+            part[j] = -1
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                if (r := ranks.get((part[i], part[k]))) is not None:
-                    heapq.heappush(heap, (r, i))
-            if (h := before[i]) >= 0 and (r := ranks.get((part[h], part[i]))) is not None:
-                heapq.heappush(heap, (r, h))
-        return tuple(self.ids[s] for s in part if s is not None)
+                if (r := rank_of(new << 32 | part[k])) is not None:
+                    heapq.heappush(heap, r << 32 | i)
+            if (h := before[i]) >= 0 and (r := rank_of(part[h] << 32 | new)) is not None:
+                heapq.heappush(heap, r << 32 | h)
+        return tuple([i for i in part if i >= 0])
 
     def encode(self, text: str) -> list[int]:
         out: list[int] = []
-        cache = self.cache
         for piece in self.special.split(text) if self.special else [text]:
             if piece in self.added:
                 out.append(self.added[piece])
-                continue
-            for word in WORDS.findall(piece):
-                ids = cache.get(word)
-                if ids is None:
-                    ids = self.merge(word)
-                    if len(word) <= CACHE_CHARS:
-                        if len(cache) >= CACHE_WORDS:
-                            cache.clear()
-                        cache[word] = ids
-                out += ids
+            else:
+                out += chain.from_iterable(map(self.cache.__getitem__, words(piece)))
         return out
 
     def decode(self, ids: list[int]) -> str:
