@@ -6,6 +6,9 @@ until all three hold; the ratio of raked to present tokens is a cell's
 sampling probability, and a document stays when its hashed uniform number
 falls below it.
 
+No cell can give more tokens than it has. Scarce cells are taken whole and the
+others share what is missing, so a rare category never shrinks the sample.
+
 Built from DataFrame functions only. Cell sums combine map-side, and every
 later step but the last touches cells, not documents.
 
@@ -31,7 +34,7 @@ TOPICS = {
 }
 #: Each category's share is raised to this power before it becomes a target: small ones gain.
 TEMPER = 0.7
-#: Share of all tokens to keep, as far as the scarcest cell allows.
+#: Share of all tokens to keep.
 KEEP = 0.7
 ROUNDS, PER_TABLE, TOLERANCE = 24, 4, 0.001
 
@@ -55,32 +58,67 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float = TEMPER) ->
     return sums.select(dimension, (raised / sums.agg(F.sum(raised)).scalar()).alias("share"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], stage: Stage) -> DataFrame:
-    """Fit ``weight`` (shares that sum to 1) to the target shares of every dimension.
+def filled(rows: DataFrame, want: str, goal: Column, by: str | None = None) -> DataFrame:
+    """Scale ``want`` to sum to ``goal`` in every group of ``by``, with no row above its ``tokens``.
+
+    Rows that would need more than they have give all, and the others of the
+    group make up for it. Rows without ``want`` stay at 0.
+    """
+    group = Window.partitionBy(by if by else F.lit(0))
+    asks = F.col(want) > 0
+    plenty = F.when(asks, F.col("tokens") / F.when(asks, F.col(want)))
+    onward = group.orderBy(F.desc_nulls_last("__plenty")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # With the scarcer rows taken whole, the others reach the goal at this scale; the largest such scale is the true one.
+    scarcer = F.sum(F.when(asks, F.col("tokens"))).over(group) - F.sum("tokens").over(onward)
+    scale = F.when(asks, (goal - scarcer) / F.sum(F.when(asks, F.col(want))).over(onward))
+    return (
+        rows.withColumn("__plenty", plenty)
+        .withColumn("__scale", scale)
+        .withColumn("__scale", F.greatest(F.max("__scale").over(group), F.lit(0.0)))
+        .withColumn(want, F.when(asks, F.least("tokens", F.col(want) * F.col("__scale"))).otherwise(0.0))
+        .drop("__plenty", "__scale")
+    )
+
+
+def goals(cells: DataFrame, dimension: str, target: DataFrame, total: Column) -> DataFrame:
+    """Tokens to take of every category of ``dimension``: its target share of ``total``, at most all it has."""
+    other = target.select(F.col(dimension).alias("__k"), F.col("share").cast("double").alias("goal"))
+    sums = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
+    known = sums.join(other, sums[dimension].eqNullSafe(other["__k"]), "left").fillna(0.0, ["goal"])
+    return filled(known, "goal", total).select(dimension, "goal")
+
+
+def most_tokens(cells: DataFrame, dimension: str, target: DataFrame) -> float:
+    """Size of the largest sample in which the present categories of ``dimension`` have exactly their target shares."""
+    other = target.where("share > 0").select(F.col(dimension).alias("__k"), "share")
+    sums = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
+    known = sums.join(other, sums[dimension].eqNullSafe(other["__k"]))
+    return known.agg(F.min(F.col("tokens") / F.col("share")) * F.sum("share")).first()[0] or 0.0
+
+
+def rake(cells: DataFrame, wanted: Mapping[str, DataFrame], stage: Stage) -> DataFrame:
+    """Fit ``weight``, the tokens to take of every cell, to the goals of every dimension.
 
-    ``cells`` has ``tokens`` per combination of the dimensions; each target
-    table has the dimension and its ``share``.
+    ``cells`` has ``tokens`` per combination of the dimensions; each table of
+    ``wanted`` has the dimension and its ``goal`` in tokens. Where the cells
+    can't meet all goals, those of the last dimension hold.
     """
     joined = cells.withColumn("weight", F.col("tokens"))
-    for name, target in targets.items():
-        other = target.select(F.col(name).alias("__k"), F.col("share").alias(f"__target_{name}"))
+    for name, table in wanted.items():
+        other = table.select(F.col(name).alias("__k"), F.col("goal").alias(f"__goal_{name}"))
         joined = joined.join(other, joined[name].eqNullSafe(other["__k"]), "left").drop("__k")
-    fitted = stage.save(joined.fillna(0.0, [f"__target_{n}" for n in targets]), "cells_0")
+    fitted = stage.save(joined, "cells_0")
     for done in range(PER_TABLE, ROUNDS + 1, PER_TABLE):
         step = fitted
         for _ in range(PER_TABLE):
-            for name in targets:
-                present = F.sum("weight").over(Window.partitionBy(name))
-                step = step.withColumn(
-                    "weight", F.when(present > 0, F.col("weight") * F.col(f"__target_{name}") / present).otherwise(0.0)
-                )
+            step = step.withColumn("__before", F.col("weight"))
+            for name in wanted:
+                step = filled(step, "weight", F.col(f"__goal_{name}"), name)
         fitted = stage.save(step, f"cells_{done}")
-        first = next(iter(targets))
-        off = fitted.groupBy(first, f"__target_{first}").agg(F.sum("weight").alias("w"))
-        worst = off.agg(F.max(F.abs(F.col("w") - F.col(f"__target_{first}")))).first()[0]
-        if worst is None or worst < TOLERANCE:
+        moved = fitted.agg(F.sum(F.abs(F.col("weight") - F.col("__before"))), F.sum("weight")).first()
+        if not moved[1] or moved[0] < TOLERANCE * moved[1]:
             break
-    return fitted.drop(*[f"__target_{n}" for n in targets])
+    return fitted.drop("__before", *[f"__goal_{n}" for n in wanted])
 
 
 def mix(
@@ -92,21 +130,26 @@ def mix(
     Adds ``topic``, ``probability`` (of the document's cell) and ``weight``
     (its inverse), and returns the kept documents. ``targets`` gives tables of
     shares by dimension; those not given are tempered present shares. The
-    kept tokens come to the share ``keep`` of all, or to less where a cell
-    would need more tokens than it has.
+    kept tokens come to the share ``keep`` of all. Tempered shares give way
+    where a category or cell has too few tokens for that; given shares hold,
+    and the sample is smaller if one of their categories has too few.
     """
     stage = Stage(docs.sparkSession, "raking")
     labelled = docs.drop("topic").withColumn("topic", topic if topic is not None else topic_of(docs[text]))
     cells = stage.save(
         labelled.groupBy(*DIMENSIONS).agg(F.sum(token_weight(F.col(text))).alias("tokens")), "present"
     )
-    wanted = {d: (targets or {}).get(d) or tempered_targets(cells, d) for d in DIMENSIONS}
-    ratio = F.col("weight") / F.col("tokens")
-    raked = rake(cells, wanted, stage)
-    scale = raked.agg(F.least(F.lit(keep) * F.sum("tokens") / F.sum("weight"), 1 / F.max(ratio))).scalar()
+    given = {d: t for d, t in (targets or {}).items() if t is not None}
+    size = keep * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    for name, target in given.items():
+        size = min(size, most_tokens(cells, name, target))
+    free = {d: tempered_targets(cells, d) for d in DIMENSIONS if d not in given}
+    wanted = {
+        d: stage.save(goals(cells, d, t, F.lit(size)), f"goals_{d}") for d, t in (free | given).items()
+    }
     chances = stage.save(
-        raked.select(
-            *[F.col(d).alias(f"__{d}") for d in DIMENSIONS], (ratio * scale).alias("probability")
+        rake(cells, wanted, stage).select(
+            *[F.col(d).alias(f"__{d}") for d in DIMENSIONS], (F.col("weight") / F.col("tokens")).alias("probability")
         ),
         "probabilities",
     )

@@ -79,6 +79,24 @@ def test_mix_reaches_target_shares(spark):
     )
 
 
+def test_a_stray_source_does_not_shrink_the_mix(spark):
+    docs = spark.range(40_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("some words of text "), F.col("id").cast("string")).alias("text"),
+        F.when(F.col("id") == 5, "stray").when(F.col("id") % 4 > 0, "big").otherwise("mid").alias("source"),
+        F.when(F.col("id") % 7 > 1, "en").otherwise("de").alias("lang"),
+    )
+    weight = F.sum(raking.token_weight(F.col("text")))
+    mixed = raking.mix(docs)
+    share = lambda rows, by: {r[0]: r.w for r in rows.groupBy(by).agg(weight.alias("w")).collect()}
+    have, got = share(docs, "source"), share(mixed, "source")
+    total = sum(got.values())
+    assert total == pytest.approx(0.7 * sum(have.values()), rel=0.02)
+    assert got["stray"] == have["stray"]
+    assert got["mid"] / got["big"] == pytest.approx((have["mid"] / have["big"]) ** raking.TEMPER, rel=0.05)
+    langs, kept = share(docs, "lang"), share(mixed, "lang")
+    assert kept["de"] / kept["en"] == pytest.approx((langs["de"] / langs["en"]) ** raking.TEMPER, rel=0.05)
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (1, None, None, None), (2, "", "a", "en")],
                                  "doc_id long, text string, source string, lang string")
