@@ -11,7 +11,8 @@ per list and pattern.
 Defined cases: captures without a URL, host or fetch time get no entry and are
 allowed; of entries active together the longest pattern decides, then a block
 before an allowance, then the list's name; repeated captures get the same
-verdict; of changes to one pattern at the same time the block wins.
+verdict; of changes to one pattern at the same time the block wins; case counts in
+paths, but not in hosts.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ def patterns(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.concat(domains, prefixes))).otherwise(F.array().cast("array<string>"))
 
 
+def entry(pattern: Column) -> Column:
+    """``pattern`` of a list as :func:`patterns` writes it: the host in lower case, the path as it is."""
+    return F.concat(F.lower(F.regexp_extract(pattern, r"^[^/]*", 0)), F.regexp_extract(pattern, r"(?s)/.*", 0))
+
+
 def intervals(changes: DataFrame) -> DataFrame:
     """Validity intervals of dated list changes.
 
@@ -42,7 +48,7 @@ def intervals(changes: DataFrame) -> DataFrame:
     """
     single = (
         changes.where("pattern is not null and changed_at is not null")
-        .groupBy("list_name", F.lower("pattern").alias("pattern"), "changed_at")
+        .groupBy("list_name", entry(F.col("pattern")).alias("pattern"), "changed_at")
         .agg(F.max(F.struct((F.col("action") == BLOCK).alias("first"), "action"))["action"].alias("action"))
     )
     later = Window.partitionBy("list_name", "pattern").orderBy("changed_at")

@@ -34,6 +34,15 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert url_lists.judge(captures.limit(0), changes).collect() == []
 
 
+def test_case_counts_in_paths_only(spark):
+    changes = spark.createDataFrame([("bad", "Example.com/Casino", "block", day(1))],
+                                    "list_name string, pattern string, action string, changed_at timestamp")
+    urls = ["http://EXAMPLE.com/Casino/1", "http://example.com/Casino", "http://example.com/casino", "http://example.com/"]
+    captures = spark.createDataFrame([(u, day(2)) for u in urls], "url string, fetched_at timestamp")
+    got = {r.url: r.allowed for r in url_lists.judge(captures, changes).collect()}
+    assert got == dict(zip(urls, [False, False, True, True]))
+
+
 def test_replies_find_the_messages_they_quote(spark):
     first = "Shall we meet at the old harbour on Friday?"
     second = "Friday is fine, but not before noon please."
