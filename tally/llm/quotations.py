@@ -1,30 +1,35 @@
 """Rebuild conversations from messages that quote each other.
 
 Lines that start with ``>`` are quotations, one level per sign. Runs of lines
-with the same level form passages; a passage is normalised and hashed and
-joined to the earliest message that wrote it itself. The outermost quotation
-names the message that a reply answers. Following answers to their start gives
-each message its conversation and depth, and the message keeps only its own
-words.
-
-Built from DataFrame functions. Passages that many messages share, such as
-greetings, have one earliest author each, so joins never multiply rows.
+with the same level form passages; a passage is normalised, hashed and looked
+up among the passages that messages wrote themselves. Many messages can write
+the same words, such as greetings: a reply answers one that also quoted what
+the reply quotes one level deeper, if there is any, and the latest before the
+reply. The outermost quotation names the message that a reply answers.
+Following answers to their start gives each message its conversation and
+depth, and the message keeps only its own words.
+
+Built from DataFrame functions only. Authors and quotations of a passage are
+walked through in order of time, in slices of time that can run apart, so rows
+never multiply and no passage is too common.
 
 Defined cases: null texts have no words of their own and quote nothing;
-quotations shorter than :data:`MIN_WORDS` words or without an earlier author
-are ignored; a message that answers nothing starts a conversation; messages
+quotations without an earlier author are ignored, and so are those shorter
+than :data:`MIN_WORDS` words that have no deeper quotation beside them; a message that answers nothing starts a conversation; messages
 with the same id are one message, the smallest by time and text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.staging import Stage
 
 #: Words a passage needs to identify its author.
 MIN_WORDS = 4
+#: Slices of about equally many messages, by time.
+SLICES = 64
 QUOTE = r"^[ \t]*((?:>[ \t]?)+)"
 
 
@@ -68,26 +73,72 @@ def normalised(words: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(words), r"[^\p{L}\p{N}]+", " "))
 
 
-def _hashes(rows: DataFrame, words: Column) -> DataFrame:
-    named = rows.withColumn("__n", normalised(words)).where(F.size(F.split("__n", " ")) >= MIN_WORDS)
-    return named.withColumn("passage", F.sha2("__n", 256)).drop("__n")
+def sliced(parsed: DataFrame) -> DataFrame:
+    """Add ``slice``, the number of the message's slice of time; messages without a time go."""
+    bounds = parsed.agg(F.percentile_approx("sent_at", [i / SLICES for i in range(1, SLICES)], 10_000)).first()[0]
+    over = F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds or []))]), lambda b: b < F.col("sent_at"))
+    return parsed.where("sent_at is not null").withColumn("slice", F.size(over) if bounds else F.lit(0))
+
+
+def written_and_quoted(parsed: DataFrame) -> DataFrame:
+    """Passages that messages wrote (level 0) or quoted from others (level 1), by hash.
+
+    A passage next to a quotation one level deeper is also listed ``within``
+    that: its hash then covers both.
+    """
+    said = F.filter("passages", lambda p: p["words"].rlike(r"[\p{L}\p{N}]"))
+
+    def around(said: Column) -> Column:
+        deeper = lambda p, i: F.when(F.get(said, i)["level"] == p["level"] + 1, F.get(said, i)["words"])
+        return F.transform(
+            said,
+            lambda p, i: F.struct(
+                p["level"].alias("level"), p["words"].alias("words"), deeper(p, i - 1).alias("above"), deeper(p, i + 1).alias("below")
+            ),
+        )
+
+    runs = parsed.select("message_id", "sent_at", "slice", F.posexplode(let(said, around)).alias("run", "p")).where("p.level < 2")
+    named = runs.select(
+        "message_id", "sent_at", "slice", "run", (F.col("p.level") == 1).alias("quoted"), normalised(F.col("p.words")).alias("words"),
+        *[F.xxhash64(normalised(F.col(f"p.{c}"))).alias(c) for c in ("above", "below")],
+        *[F.col(f"p.{c}").isNotNull().alias(f"has_{c}") for c in ("above", "below")],
+    ).withColumn("size", F.size(F.split("words", " ")))
+    return named.select(
+        "message_id", "sent_at", "slice", "run", "quoted", "size", F.explode(keys(F.col("size") >= MIN_WORDS)).alias("k")
+    ).select("*", "k.*").drop("k")
+
+
+def keys(alone: Column) -> Column:
+    """Hashes of ``words``: by themselves if ``alone``, and within the quotations above and below."""
+    key = lambda within, *parts: F.struct(F.lit(within).alias("within"), F.struct(F.xxhash64(*parts), F.hash(*parts)).alias("passage"))
+    found = F.array(
+        F.when(alone, key(False, "words")),
+        *[F.when(F.col(f"has_{c}"), key(True, "words", c)) for c in ("above", "below")],
+    )
+    return F.array_distinct(F.filter(found, lambda k: k.isNotNull()))
+
+
+def latest_authors(rows: DataFrame) -> DataFrame:
+    """The quotations in ``rows`` with ``author``, the latest earlier message that wrote the passage."""
+    writer = F.when(~F.col("quoted"), F.struct("sent_at", "message_id"))
+    slices = rows.groupBy("passage", "slice").agg(F.max(writer).alias("last"))
+    earlier = Window.partitionBy("passage").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("passage", "slice", F.max("last").over(earlier).alias("carried"))
+    # Of messages sent at the same time, quotations come first: they don't answer each other.
+    order = Window.partitionBy("passage", "slice").orderBy("sent_at", F.desc("quoted"), "message_id")
+    inside = F.last(writer, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    met = rows.withColumn("inside", inside).where("quoted").join(carried, ["passage", "slice"])
+    return met.withColumn("author", F.coalesce("inside", "carried")).where("author is not null")
 
 
-def answers(parsed: DataFrame) -> DataFrame:
+def answers(parsed: DataFrame, stage: Stage) -> DataFrame:
     """The message that each reply answers: ``message_id`` and ``parent_id``.
 
     Of the authors that a reply's outermost quotations lead to, the latest counts.
     """
-    parts = parsed.select("message_id", "sent_at", F.explode("passages").alias("p"))
-    own = _hashes(parts.where("p.level = 0"), F.col("p.words"))
-    author = own.groupBy("passage").agg(F.min(F.struct("sent_at", "message_id")).alias("author"))
-    outer = parsed.select(
-        "message_id", "sent_at",
-        F.explode(F.filter("passages", lambda p: p["level"] == 1)).alias("p"),
-    )
-    quoted = _hashes(outer, F.col("p.words")).select("message_id", "sent_at", "passage")
-    met = quoted.join(author, "passage").where(F.col("author.sent_at") < F.col("sent_at"))
-    return met.groupBy("message_id").agg(F.max("author").alias("a")).select("message_id", F.col("a.message_id").alias("parent_id"))
+    met = latest_authors(stage.save(written_and_quoted(sliced(parsed)), "written_and_quoted"))
+    best = met.groupBy("message_id", "run").agg(F.max(F.struct("size", "within", "author"))["author"].alias("author"))
+    return best.groupBy("message_id").agg(F.max("author")["message_id"].alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -104,7 +155,7 @@ def conversations(messages: DataFrame) -> DataFrame:
     parsed = stage.save(
         single.select("message_id", "m.sent_at", "m.author", passages(F.col("m.text")).alias("passages")), "parsed"
     )
-    parents = stage.save(answers(parsed), "answers")
+    parents = stage.save(answers(parsed, stage), "answers")
     place = stage.save(
         parsed.select("message_id").join(parents, "message_id", "left").select(
             "message_id", "parent_id",

@@ -63,6 +63,19 @@ def test_replies_find_the_messages_they_quote(spark):
     assert quotations.conversations(table.limit(0)).collect() == []
 
 
+def test_the_same_words_in_several_conversations(spark):
+    # Made-up messages: every conversation has the same greeting and the same second answer.
+    hello, fine, help_ = "Hello there, how are you today?", "I am fine, thank you very much.", "Could you help me with this?"
+    rows = []
+    for c in range(200):
+        rows += [(f"{c}a", 10 * c, hello), (f"{c}b", 10 * c + 1, f"> {hello}\nI have question number {c} for you."),
+                 (f"{c}c", 5000 + c, f"> > {hello}\n> I have question number {c} for you.\n{fine}"),
+                 (f"{c}d", 9000 + c, f"> > I have question number {c} for you.\n> {fine}\n{help_}")]
+    table = spark.createDataFrame(rows, "message_id string, sent_at long, text string").withColumn("author", F.lit("x"))
+    got = {(r.message_id, r.conversation_id, r.depth) for r in quotations.conversations(table).collect()}
+    assert got == {(f"{c}{m}", f"{c}a", i) for c in range(200) for i, m in enumerate("abcd")}
+
+
 def test_depth_of_a_long_chain(spark):
     said = lambda i: f"message number {i} says something of its own"
     rows = [(f"m{i}", i, (f"> {said(i - 1)}\n" if i else "") + said(i)) for i in range(40)]
