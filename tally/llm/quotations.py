@@ -2,7 +2,8 @@
 
 Lines that start with ``>`` are quotations, one level per sign. Runs of lines
 with the same level form passages; a passage is normalised, hashed and looked
-up among the passages that messages wrote themselves. Many messages can write
+up among the passages that messages wrote themselves. So are its paragraphs,
+lines and sentences, for replies that quote only a part. Many messages can write
 the same words, such as greetings: a reply answers one that also quoted what
 the reply quotes one level deeper, if there is any, and the latest before the
 reply. The outermost quotation names the message that a reply answers.
@@ -14,8 +15,8 @@ walked through in order of time, in slices of time that can run apart, so rows
 never multiply and no passage is too common.
 
 Defined cases: null texts have no words of their own and quote nothing;
-quotations without an earlier author are ignored, and so are those shorter
-than :data:`MIN_WORDS` words that have no deeper quotation beside them; a message that answers nothing starts a conversation; messages
+quotations without an earlier author are ignored; a short part of a message
+counts only beside a deeper quotation, a short whole message always; a message that answers nothing starts a conversation; messages
 with the same id are one message, the smallest by time and text.
 """
 
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from tally.llm.staging import Stage
 
-#: Words a passage needs to identify its author.
-MIN_WORDS = 4
+#: Words or letters that a part of a passage needs to identify its author by itself.
+MIN_WORDS, MIN_LETTERS = 4, 20
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
 #: Slices of about equally many messages, by time.
 SLICES = 64
 QUOTE = r"^[ \t]*((?:>[ \t]?)+)"
@@ -81,10 +83,10 @@ def sliced(parsed: DataFrame) -> DataFrame:
 
 
 def written_and_quoted(parsed: DataFrame) -> DataFrame:
-    """Passages that messages wrote (level 0) or quoted from others (level 1), by hash.
+    """Passages and their parts that messages wrote (level 0) or quoted from others (level 1), by hash.
 
-    A passage next to a quotation one level deeper is also listed ``within``
-    that: its hash then covers both.
+    A passage or short part next to a quotation one level deeper is also
+    listed ``within`` that: its hash then covers both.
     """
     said = F.filter("passages", lambda p: p["words"].rlike(r"[\p{L}\p{N}]"))
 
@@ -98,22 +100,27 @@ def written_and_quoted(parsed: DataFrame) -> DataFrame:
         )
 
     runs = parsed.select("message_id", "sent_at", "slice", F.posexplode(let(said, around)).alias("run", "p")).where("p.level < 2")
-    named = runs.select(
-        "message_id", "sent_at", "slice", "run", (F.col("p.level") == 1).alias("quoted"), normalised(F.col("p.words")).alias("words"),
-        *[F.xxhash64(normalised(F.col(f"p.{c}"))).alias(c) for c in ("above", "below")],
-        *[F.col(f"p.{c}").isNotNull().alias(f"has_{c}") for c in ("above", "below")],
-    ).withColumn("size", F.size(F.split("words", " ")))
-    return named.select(
-        "message_id", "sent_at", "slice", "run", "quoted", "size", F.explode(keys(F.col("size") >= MIN_WORDS)).alias("k")
-    ).select("*", "k.*").drop("k")
-
-
-def keys(alone: Column) -> Column:
-    """Hashes of ``words``: by themselves if ``alone``, and within the quotations above and below."""
+    place = ["message_id", "sent_at", "slice", "run", (F.col("p.level") == 1).alias("quoted")]
+    beside = [F.when(F.col(f"p.{c}").isNotNull(), F.xxhash64(normalised(F.col(f"p.{c}")))).alias(c) for c in ("above", "below")]
+    split = runs.select(*place, *beside, F.posexplode(parts(F.btrim("p.words", F.lit(" \t\r\n")))).alias("part", "words"))
+    named = split.withColumn("words", normalised(F.col("words"))).where("words != ''").withColumn("size", F.length("words"))
+    return named.select("message_id", "sent_at", "slice", "run", "quoted", "size", F.inline(keys()))
+
+
+def parts(words: Column) -> Column:
+    """The whole passage, then its paragraphs, lines and sentences."""
+    cuts = [F.split(words, cut) for cut in (r"\n\s*\n", r"\n", SENTENCE_END)]
+    return F.array_distinct(F.concat(F.array(words), *cuts))
+
+
+def keys() -> Column:
+    """Hashes of ``words``: by themselves if they tell enough, and within the quotations above and below."""
     key = lambda within, *parts: F.struct(F.lit(within).alias("within"), F.struct(F.xxhash64(*parts), F.hash(*parts)).alias("passage"))
+    whole = F.col("part") == 0
+    long = (F.size(F.split("words", " ")) >= MIN_WORDS) | (F.col("size") >= MIN_LETTERS)
     found = F.array(
-        F.when(alone, key(False, "words")),
-        *[F.when(F.col(f"has_{c}"), key(True, "words", c)) for c in ("above", "below")],
+        F.when(whole | long, key(False, "words")),
+        *[F.when((whole | ~long) & F.col(c).isNotNull(), key(True, "words", c)) for c in ("above", "below")],
     )
     return F.array_distinct(F.filter(found, lambda k: k.isNotNull()))
 

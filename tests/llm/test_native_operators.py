@@ -76,6 +76,23 @@ def test_the_same_words_in_several_conversations(spark):
     assert got == {(f"{c}{m}", f"{c}a", i) for c in range(200) for i, m in enumerate("abcd")}
 
 
+def test_replies_that_quote_a_part(spark):
+    # Made-up messages.
+    long = "The boat leaves at nine. Please bring warm clothes and\nsome food for the day.\n\nnote on parking near the harbour\nOK?"
+    rows = [
+        ("a", 1, long), ("line", 2, "> note on parking near the harbour\nThanks, good to know."),
+        ("sentence", 3, "> Please bring warm clothes and some\n> food for the day.\nI will."),
+        ("paragraph", 4, "> The boat leaves at nine. Please bring warm clothes and some food for the day.\nFine."),
+        ("short", 5, "> I will.\nGreat!"), ("deeper", 6, "> > note on parking near the harbour\n> Thanks, good to know.\nSure."),
+        ("other", 7, "OK?"), ("piece", 8, "> > Please bring warm clothes and some food for the day.\n> I will.\nMe too."),
+    ]
+    table = spark.createDataFrame(rows, "message_id string, sent_at long, text string").withColumn("author", F.lit("x"))
+    assert {r.message_id: r.parent_id for r in quotations.conversations(table).collect()} == {
+        "a": None, "line": "a", "sentence": "a", "paragraph": "a", "short": "sentence", "deeper": "line", "other": None,
+        "piece": "sentence",
+    }
+
+
 def test_depth_of_a_long_chain(spark):
     said = lambda i: f"message number {i} says something of its own"
     rows = [(f"m{i}", i, (f"> {said(i - 1)}\n" if i else "") + said(i)) for i in range(40)]
