@@ -88,10 +88,13 @@ def written_and_quoted(parsed: DataFrame) -> DataFrame:
     A passage or short part next to a quotation one level deeper is also
     listed ``within`` that: its hash then covers both.
     """
-    said = F.filter("passages", lambda p: p["words"].rlike(r"[\p{L}\p{N}]"))
+    said = F.transform(
+        F.filter("passages", lambda p: p["words"].rlike(r"[\p{L}\p{N}]")),
+        lambda p: F.struct(p["level"].alias("level"), p["words"].alias("words"), F.xxhash64(normalised(p["words"])).alias("hash")),
+    )
 
     def around(said: Column) -> Column:
-        deeper = lambda p, i: F.when(F.get(said, i)["level"] == p["level"] + 1, F.get(said, i)["words"])
+        deeper = lambda p, i: F.when(F.get(said, i)["level"] == p["level"] + 1, F.get(said, i)["hash"])
         return F.transform(
             said,
             lambda p, i: F.struct(
@@ -99,12 +102,15 @@ def written_and_quoted(parsed: DataFrame) -> DataFrame:
             ),
         )
 
-    runs = parsed.select("message_id", "sent_at", "slice", F.posexplode(let(said, around)).alias("run", "p")).where("p.level < 2")
-    place = ["message_id", "sent_at", "slice", "run", (F.col("p.level") == 1).alias("quoted")]
-    beside = [F.when(F.col(f"p.{c}").isNotNull(), F.xxhash64(normalised(F.col(f"p.{c}")))).alias(c) for c in ("above", "below")]
-    split = runs.select(*place, *beside, F.posexplode(parts(F.btrim("p.words", F.lit(" \t\r\n")))).alias("part", "words"))
-    named = split.withColumn("words", normalised(F.col("words"))).where("words != ''").withColumn("size", F.length("words"))
-    return named.select("message_id", "sent_at", "slice", "run", "quoted", "size", F.inline(keys()))
+    # Outer generators, because Spark computes the arrays of the others once more to filter out empty ones.
+    runs = parsed.select("message_id", "sent_at", "slice", F.posexplode_outer(let(said, around)).alias("run", "p")).where("p.level < 2")
+    place = ["message_id", "sent_at", "slice", "run"]
+    split = runs.select(
+        *place, (F.col("p.level") == 1).alias("quoted"), "p.above", "p.below",
+        F.posexplode_outer(parts(F.btrim("p.words", F.lit(" \t\r\n")))).alias("part", "words"),
+    )
+    named = split.withColumn("words", normalised(F.col("words"))).withColumn("size", F.length("words"))
+    return named.select(*place, "quoted", "size", F.inline_outer(keys())).where("passage is not null")
 
 
 def parts(words: Column) -> Column:
@@ -117,12 +123,11 @@ def keys() -> Column:
     """Hashes of ``words``: by themselves if they tell enough, and within the quotations above and below."""
     key = lambda within, *parts: F.struct(F.lit(within).alias("within"), F.struct(F.xxhash64(*parts), F.hash(*parts)).alias("passage"))
     whole = F.col("part") == 0
-    long = (F.size(F.split("words", " ")) >= MIN_WORDS) | (F.col("size") >= MIN_LETTERS)
-    found = F.array(
+    long = (F.col("size") >= MIN_LETTERS) | (F.size(F.split("words", " ")) >= MIN_WORDS)
+    return F.array(
         F.when(whole | long, key(False, "words")),
-        *[F.when((whole | ~long) & F.col(c).isNotNull(), key(True, "words", c)) for c in ("above", "below")],
+        *[F.when((F.col("size") > 0) & F.col(c).isNotNull() & (whole | ~long), key(True, "words", c)) for c in ("above", "below")],
     )
-    return F.array_distinct(F.filter(found, lambda k: k.isNotNull()))
 
 
 def latest_authors(rows: DataFrame) -> DataFrame:
