@@ -33,11 +33,17 @@ def non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Ids can be missing or repeated, so groups are told apart by a hash of id and text.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.near_duplicates(keyed, key="__key").select("__key", "component_id").distinct()
+    ids = keyed.select("__key", "doc_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__key"))
+    first = groups.join(ids, "__key").groupBy("component_id").agg(smallest["__key"].alias("__key"))
+    kept = keyed.join(first.select("__key"), "__key", "left_semi")
+    return kept.select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

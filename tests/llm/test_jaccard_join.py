@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tally.llm.components import components
 from tally.llm.jaccard_join import near_duplicates
 from tally.llm.staging import Stage
@@ -64,3 +65,15 @@ def test_components_follow_long_chains(spark):
     edges = spark.createDataFrame(list(zip(names, names[1:40])) + [(names[50], names[51])], "a long, b long")
     got = {r.node: r.label for r in components(edges, Stage(spark, "test"), "chain").collect()}
     assert got == dict.fromkeys(names[:40], min(names[:40])) | dict.fromkeys(names[50:52], min(names[50:52]))
+
+
+def test_one_document_stays_of_every_group(spark):
+    # Made-up documents with missing and repeated ids.
+    base = [f"w{i}" for i in range(60)]
+    near = [" ".join(base[:-1] + [f"end{i}"]) for i in range(4)]
+    other = [" ".join(f"v{i}" for i in range(30)) + end for end in (" x", " y")]
+    rows = [(None, near[0]), (None, near[1]), (None, other[0]), (None, other[1]), (4, "a b c d e f g"), (4, "a b c d e f g"),
+            (5, "p " + near[0].replace("w", "u")), (5, "q " + near[0].replace("w", "u")), (9, near[2]), (8, near[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 4, 5, 8]
