@@ -8,16 +8,33 @@ tokenizer file is read from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import adaptive_rules, bpe, impact_search, jaccard_join, line_crf, page_text, raking, toxicity
+from tally.llm import (
+    adaptive_rules,
+    bpe,
+    filter_audit,
+    impact_search,
+    jaccard_join,
+    line_crf,
+    packing,
+    page_text,
+    raking,
+    toxicity,
+    vector_codes,
+    word_tokens,
+)
+from tally.llm.staging import Stage
 from tally.sources.tables import table_path
 
 #: Scores from here on count as label 1.
 CUT = 0.3
+#: Tokens in a training sequence, and the id that ends a document in it.
+SEQUENCE, END = 4096, 1
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +116,34 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding, by inner product of whole-number components."""
     rows = read(spark, folder, "embeddings").select("vec_id", impact_search.quantised(F.col("embedding"), 1024).alias("vector"))
     return impact_search.top_k(rows, rows.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per source, at every step of every order."""
+    return filter_audit.audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors alone and summed over equal labels."""
+    rows = read(spark, folder, "embeddings").select(
+        "vec_id", "label", impact_search.quantised(F.col("embedding"), 1024).alias("vector")
+    )
+    coded, books = vector_codes.compress(rows)
+    coded = Stage(spark, "compressed_vectors").save(coded.select("vec_id", "label", "code", "error"), "coded")
+    errors = coded.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error"))
+    digits = ",".join(str(x) for book in books for entry in book.tolist() for x in entry)
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("__label")), "left").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(digits.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens, packed into as few training sequences as possible."""
+    tokenizer = bpe.load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
+    pieces = word_tokens.token_pieces(read(spark, folder, "documents"), tokenizer, SEQUENCE, END)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return packing.pack_pieces(pieces, SEQUENCE)
