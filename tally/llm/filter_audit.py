@@ -35,7 +35,8 @@ FILTERS = {
 LETTERS = "".join(FILTERS)
 CAPITALS, SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 
-Counts = tuple[int, int, int]  # documents, good ones, toxic ones
+COUNTED = ["documents", "good", "toxic"]
+Counts = tuple[int, int, int]
 
 
 def own_failures(text: str) -> int:
@@ -48,8 +49,8 @@ def own_failures(text: str) -> int:
     return failed | (len(raw.translate(None, SYMBOLS)) < len(raw)) << 3
 
 
-def failure_masks(docs: DataFrame, stage: Stage) -> DataFrame:
-    """``doc_id``, ``part`` and ``mask`` of every document."""
+def own_masks(docs: DataFrame, stage: Stage) -> DataFrame:
+    """``doc_id``, ``part``, ``digest`` of the text and ``mask`` of the filters A to D, for every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,11 +63,36 @@ def failure_masks(docs: DataFrame, stage: Stage) -> DataFrame:
 
     source = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"), "text")
     kind = source.schema["doc_id"].dataType.simpleString()
-    rows = stage.save(source.mapInArrow(run, f"doc_id {kind}, part string, mask int, digest binary"), "texts")
-    copied = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).cast("int")
-    found = rows.join(copied.select("digest", "first"), "digest", "left")
-    return found.select("doc_id", "part", (F.col("mask") + 16 * later).alias("mask"))
+    return stage.save(source.mapInArrow(run, f"doc_id {kind}, part string, mask int, digest binary"), "texts")
+
+
+def mask_counts(rows: DataFrame, marks: DataFrame, stage: Stage) -> DataFrame:
+    """Documents, good and toxic ones of every part and mask of the filters A to E.
+
+    A text can belong to very many documents. They are summed for each part
+    first, with the one of the smallest id kept apart, so that only these sums
+    meet when the first document of each text is sought.
+    """
+    sums = [F.sum(c).alias(c) for c in COUNTED]
+    known = rows.join(marks, "doc_id", "left").groupBy("doc_id", "part", "mask", "digest").agg(
+        F.count(F.lit(1)).alias("documents"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTED[1:]]
+    )
+    # Rows without an id are no copies of others, so they always pass.
+    always = known.where("doc_id is null").groupBy("part", "mask").agg(*sums)
+    texts = stage.save(
+        known.where("doc_id is not null").groupBy("digest", "part", "mask").agg(
+            *sums, F.min(F.struct("doc_id", *COUNTED)).alias("first")
+        ),
+        "counted",
+    )
+    earliest = texts.groupBy("digest").agg(F.min("first.doc_id").alias("earliest"))
+    one = F.col("first.doc_id") == F.col("earliest")
+    passed = [F.when(one, F.col(f"first.{c}")).otherwise(0).alias(c) for c in COUNTED]
+    failed = [(F.col(c) - F.when(one, F.col(f"first.{c}")).otherwise(0)).alias(c) for c in COUNTED]
+    split = texts.join(earliest, "digest").select(
+        "part", F.explode(F.array(F.struct("mask", *passed), F.struct((F.col("mask") + 16).alias("mask"), *failed))).alias("s")
+    )
+    return split.select("part", "s.*").union(always).groupBy("part", "mask").agg(*sums)
 
 
 class Node:
@@ -178,11 +204,8 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
     )
-    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
-    counted = failure_masks(docs, stage).join(marks, "doc_id", "left").groupBy("part", "mask").agg(
-        F.count(F.lit(1)).alias("documents"), total("good"), total("toxic")
-    )
-    parts = counted.groupBy("part").agg(F.collect_list(F.struct("mask", "documents", "good", "toxic")).alias("masks"))
+    counted = mask_counts(own_masks(docs, stage), marks, stage)
+    parts = counted.groupBy("part").agg(F.collect_list(F.struct("mask", *COUNTED)).alias("masks"))
     names = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
