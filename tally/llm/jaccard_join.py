@@ -8,12 +8,13 @@ expanded to their members, and members are compared.
 
 Groups of copies can hold a large part of all rows, so pairs within a group
 are never all listed. Equal sets collapse to one row. Then every set is
-compared with the hubs of a few of its shared shingles and linked to one that
-it matches. What remains are sets that share any prefix shingle with a set of
-another component; these are all compared. Comparing starts with a 512-bit
-parity signature, which bounds the sets' difference from below, goes on with a
-finer one and ends with the exact intersection. No link between different
-components is lost.
+compared with the hubs of a few of its shared shingles and linked to the one
+most like it. Sets that still share a prefix shingle with a larger component
+are compared with new hubs from there, in rounds, until hardly any of them
+finds a partner. What remains of these is compared with all others. Comparing
+starts with a 512-bit parity signature, which bounds the sets' difference from
+below, goes on with a finer one and ends with the exact intersection. No link
+between different components is lost.
 
 Defined cases: letters A to Z are lower-cased and words end at ASCII white
 space; a text with fewer words than a shingle is one shingle; null texts and
@@ -39,6 +40,8 @@ from tally.llm.staging import Stage
 FREQUENCY_BITS, MEMBER_BITS = 20, 22
 #: Shared shingles per group whose hubs its members are compared with first.
 HUB_KEYS = 6
+#: Rounds of new hubs go on while at least one of so many compared sets finds a partner.
+WORTH = 10
 SIGNATURE = [f"s{i}" for i in range(8)]
 #: Bits of the finer signature, which only compared sets get.
 FINE_BITS = 4096
@@ -106,11 +109,21 @@ def most_apart(m: Column, n: Column, percent: int) -> Column:
     return m + n - 2 * F.ceil(percent * (m + n) / F.lit(100 + percent))
 
 
+def bits_apart(a: str, b: str) -> Column:
+    """Bits in which the signatures of the rows aliased ``a`` and ``b`` differ."""
+    return sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SIGNATURE), F.lit(0))
+
+
 def may_match(a: str, b: str, percent: int) -> Column:
     """Whether sizes and signatures of the rows aliased ``a`` and ``b`` allow the threshold."""
     m, n = F.col(f"{a}.n"), F.col(f"{b}.n")
-    bits = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SIGNATURE), F.lit(0))
-    return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & (bits <= most_apart(m, n, percent))
+    return (100 * F.least(m, n) >= percent * F.greatest(m, n)) & (bits_apart(a, b) <= most_apart(m, n, percent))
+
+
+def first_hubs(rows: DataFrame, turn: int) -> DataFrame:
+    """One of the sets of every ``key``, another one in each ``turn``."""
+    hub = F.min(F.struct(F.xxhash64(F.lit(turn), "key", "set_id").alias("rank"), "set_id", "n", *SIGNATURE))
+    return rows.groupBy("key").agg(hub.alias("h")).select("key", "h.*").drop("rank")
 
 
 class JaccardJoin:
@@ -132,7 +145,7 @@ class JaccardJoin:
         return self.stage.save(between.select("group_id", "key").union(within), "groups")
 
     def hub_pairs(self, groups: DataFrame, members: DataFrame) -> DataFrame:
-        """Every set with one hub that it may match; each key has a hub of its own.
+        """Every set with one hub; each key has a hub of its own.
 
         Groups take the keys with the smallest hashes, so similar groups mostly take the same.
         """
@@ -141,18 +154,18 @@ class JaccardJoin:
         )
         keys = picks.select("group_id", F.explode(F.array_distinct(F.array(*[f"k{i}" for i in range(HUB_KEYS)]))).alias("key"))
         rows = self.stage.save(self.stage.save(keys, "picks").join(members, "group_id"), "picked")
-        hub = F.min(F.struct(F.xxhash64("key", "set_id").alias("rank"), "set_id", "n", *SIGNATURE))
-        hubs = self.stage.save(rows.groupBy("key").agg(hub.alias("h")).select("key", "h.*").drop("rank"), "hubs")
+        return self.closest(rows, self.stage.save(first_hubs(rows, 0), "hubs"))
+
+    def closest(self, rows: DataFrame, hubs: DataFrame) -> DataFrame:
+        """Every set of ``rows`` with the hub most like it, among the hubs of its keys that it may match."""
         met = rows.alias("a").join(hubs.alias("b"), F.col("a.key") == F.col("b.key")).where(
             (F.col("a.set_id") != F.col("b.set_id")) & may_match("a", "b", self.percent)
         )
-        return met.groupBy(F.col("a.set_id").alias("a")).agg(F.min("b.set_id").alias("b"))
+        best = met.groupBy(F.col("a.set_id").alias("a")).agg(F.min(F.struct(bits_apart("a", "b").alias("d"), "b.set_id")).alias("b"))
+        return best.select("a", F.col("b.set_id").alias("b"))
 
-    def open_pairs(self, groups: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-        """All pairs of different components that share a key and may match.
-
-        In each key, the rows outside its largest component meet all others.
-        """
+    def unsettled(self, groups: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+        """The sets of every key that sets of different components share, with the key's largest component."""
         known = labels.select(F.col("node").alias("set_id"), "label")
         placed = self.stage.save(
             members.join(known, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")), "placed"
@@ -161,13 +174,43 @@ class JaccardJoin:
             placed.groupBy("group_id").agg(F.min("label").alias("low"), F.max("label").alias("high")), "spans"
         )
         reach = groups.join(spans, "group_id").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        unsettled = self.stage.save(reach.where("low != high").select("key"), "unsettled")
-        left = self.stage.save(groups.join(unsettled, "key", "left_semi"), "left")
-        placed = self.stage.save(left.join(placed, "group_id").drop("group_id"), "unsettled_sets")
+        mixed = self.stage.save(reach.where("low != high").select("key"), "mixed")
+        left = self.stage.save(groups.join(mixed, "key", "left_semi"), "left")
+        return self.with_main(left.join(placed, "group_id").drop("group_id"), "0")
+
+    def with_main(self, placed: DataFrame, name: str) -> DataFrame:
+        """Add the largest component of each key as ``main``; keys of one component go."""
+        placed = self.stage.save(placed, f"placed_{name}")
         parts = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("c"))
-        main = parts.groupBy("key").agg(F.max(F.struct("c", "label")).alias("top"))
-        mixed = self.stage.save(main.select("key", F.col("top.label").alias("main")), "mixed")
-        inside = self.stage.save(placed.join(mixed, "key"), "inside")
+        main = parts.groupBy("key").agg(F.max(F.struct("c", "label")).alias("top"), F.count(F.lit(1)).alias("parts"))
+        main = self.stage.save(main.where("parts > 1").select("key", F.col("top.label").alias("main")), f"main_{name}")
+        return self.stage.save(placed.join(main, "key"), f"inside_{name}")
+
+    def settle(self, inside: DataFrame, edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Link sets outside the largest components to new hubs from there, in rounds.
+
+        Returns all edges and the sets that are still in mixed keys.
+        """
+        turn, tried, found = 1, 1, 1
+        while WORTH * found >= tried > 0:
+            outside, main = inside.where("label != main"), inside.where("label = main")
+            pairs = self.stage.save(self.closest(outside, first_hubs(main, turn)), f"turn_{turn}")
+            more = self.verified(pairs, f"turn_{turn}")
+            tried, found = pairs.count(), more.count()
+            if found:
+                edges = edges.union(more)
+                labels = components(edges, self.stage, f"turn_{turn}")
+                known = labels.select(F.col("node").alias("set_id"), F.col("label").alias("__label"))
+                moved = inside.drop("main").join(known, "set_id", "left").withColumn("label", F.coalesce("__label", "label"))
+                inside = self.with_main(moved.drop("__label"), str(turn))
+            turn += 1
+        return edges, inside
+
+    def open_pairs(self, inside: DataFrame) -> DataFrame:
+        """All pairs of different components that share a key and may match.
+
+        In each key, the rows outside its largest component meet all others.
+        """
         a, b = inside.where("label != main").alias("a"), inside.alias("b")
         met = a.join(b, F.col("a.key") == F.col("b.key")).where(
             (F.col("a.label") != F.col("b.label"))
@@ -176,21 +219,22 @@ class JaccardJoin:
         )
         return met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
-    def verified(self, pairs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    def verified(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs whose exact intersection reaches the threshold.
 
-        The sets are stored once. Their finer signatures drop most pairs just
-        below the threshold before any whole set is shuffled.
+        Each set is stored once, from the first document that has it. Finer
+        signatures drop most pairs just below the threshold before any whole
+        set is shuffled.
         """
         pairs = self.stage.save(pairs, f"{name}_pairs")
         ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        first = rows.groupBy("set_id").agg(F.min("id").alias("id"))
+        first = self.stage.save(self.first.join(ends, "set_id", "left_semi"), f"{name}_first")
         width = self.width
 
         def ids(batch: pa.RecordBatch) -> np.ndarray:
             return batch.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
-        needed = count_cells(first.join(ends, "set_id", "left_semi").select("id"), ids, MEMBER_BITS) > 0
+        needed = count_cells(first.select("id"), ids, MEMBER_BITS) > 0
         chosen = self.spark.sparkContext.broadcast(np.packbits(needed))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,29 +243,35 @@ class JaccardJoin:
                 wanted = np.flatnonzero((chosen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1)
                 found = [shingles(batch.column(1)[i].as_py(), width) for i in wanted.tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([digest(t, 1) for t in found], pa.int64()), pa.array([len(t) for t in found], pa.int64()),
+                    [batch.column(0).take(pa.array(wanted)), pa.array([digest(t, 1) for t in found], pa.int64()),
+                     pa.array([len(t) for t in found], pa.int64()),
                      pa.array([signature(t, FINE_BITS) for t in found], pa.list_(pa.int64())),
                      pa.array([t.view(np.int64) for t in found], pa.list_(pa.int64()))],
-                    names=["set_id", "n", "fine", "tokens"])
+                    names=["id", "set_id", "n", "fine", "tokens"])
 
         sets = self.stage.save(
-            self.docs.mapInArrow(read, "set_id long, n long, fine array<long>, tokens array<long>"), f"{name}_sets"
+            self.docs.mapInArrow(read, "id long, set_id long, n long, fine array<long>, tokens array<long>"), f"{name}_sets"
         )
+        ids_of = lambda end: first.select(F.col("set_id").alias(end), F.col("id").alias(f"{end}_id"))
+        pairs = pairs.join(ids_of("a"), "a").join(ids_of("b"), "b")
 
         def with_sets(pairs: DataFrame, column: str) -> DataFrame:
             """Size and ``column`` of both sets of every pair, as the structs ``x`` and ``y``."""
-            side = lambda end, out: sets.select(F.col("set_id").alias(end), F.struct("n", F.col(column).alias("v")).alias(out))
-            return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b")
+            for end, out in (("a", "x"), ("b", "y")):
+                side = sets.select(F.col("set_id").alias(end), F.col("id").alias("__id"), F.struct("n", F.col(column).alias("v")).alias(out))
+                pairs = pairs.join(side, [end]).where(F.col("__id").eqNullSafe(F.col(f"{end}_id"))).drop("__id")
+            return pairs
 
         bits = F.aggregate(
             F.zip_with("x.v", "y.v", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
         )
         near = with_sets(pairs, "fine").where(bits <= most_apart(F.col("x.n"), F.col("y.n"), self.percent))
-        common = with_sets(self.stage.save(near.select("a", "b"), f"{name}_near"), "tokens").select(
+        near = self.stage.save(near.select("a", "b", "a_id", "b_id").distinct(), f"{name}_near")
+        common = with_sets(near, "tokens").select(
             "a", "b", F.size(F.array_intersect("x.v", "y.v")).alias("i"), (F.col("x.n") + F.col("y.n")).alias("n")
         )
         edges = self.stage.save(
-            common.where(100 * F.col("i") >= self.percent * (F.col("n") - F.col("i"))).select("a", "b"), f"{name}_edges"
+            common.where(100 * F.col("i") >= self.percent * (F.col("n") - F.col("i"))).select("a", "b").distinct(), f"{name}_edges"
         )
         self.stage.drop(f"{name}_sets")
         return edges
@@ -240,10 +290,12 @@ class JaccardJoin:
             rows.where("n > 0").groupBy("set_id").agg(*[F.min(c).alias(c) for c in ("group_id", "n", *SIGNATURE)]),
             "members",
         )
+        self.first = rows.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"))
         groups = self.shared_keys(rows, members)
-        edges = self.verified(self.hub_pairs(groups, members), rows, "hub")
+        edges = self.verified(self.hub_pairs(groups, members), "hub")
         labels = components(edges, self.stage, "first")
-        more = self.verified(self.open_pairs(groups, members, labels), rows, "open")
+        edges, inside = self.settle(self.unsettled(groups, members, labels), edges, labels)
+        more = self.verified(self.open_pairs(inside), "open")
         labels = components(edges.union(more), self.stage, "last")
         known = labels.select(F.col("node").alias("set_id"), "label")
         placed = self.stage.save(
