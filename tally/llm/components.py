@@ -38,6 +38,11 @@ def components(edges: DataFrame, stage: Stage, name: str) -> DataFrame:
             moved.select(F.least("__a", "__b").alias("a"), F.greatest("__a", "__b").alias("b")).distinct(),
             f"{name}_edges_{turn}",
         )
+        if turn:
+            old = turn - 1
+            stage.drop(f"{name}_edges_{old}", f"{name}_labels_{old}" if old else f"{name}_parents_0")
+            stage.drop(f"{name}_parents_{turn}")
         if edges.isEmpty():
+            stage.drop(f"{name}_edges_{turn}")
             return labels
         turn += 1

@@ -176,15 +176,19 @@ class JaccardJoin:
         reach = groups.join(spans, "group_id").groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
         mixed = self.stage.save(reach.where("low != high").select("key"), "mixed")
         left = self.stage.save(groups.join(mixed, "key", "left_semi"), "left")
-        return self.with_main(left.join(placed, "group_id").drop("group_id"), "0")
+        inside = self.with_main(left.join(placed, "group_id").drop("group_id"), 0)
+        self.stage.drop("placed", "spans", "mixed", "left")
+        return inside
 
-    def with_main(self, placed: DataFrame, name: str) -> DataFrame:
+    def with_main(self, placed: DataFrame, turn: int) -> DataFrame:
         """Add the largest component of each key as ``main``; keys of one component go."""
-        placed = self.stage.save(placed, f"placed_{name}")
+        placed = self.stage.save(placed, f"placed_{turn}")
         parts = placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("c"))
         main = parts.groupBy("key").agg(F.max(F.struct("c", "label")).alias("top"), F.count(F.lit(1)).alias("parts"))
-        main = self.stage.save(main.where("parts > 1").select("key", F.col("top.label").alias("main")), f"main_{name}")
-        return self.stage.save(placed.join(main, "key"), f"inside_{name}")
+        main = self.stage.save(main.where("parts > 1").select("key", F.col("top.label").alias("main")), f"main_{turn}")
+        inside = self.stage.save(placed.join(main, "key"), f"inside_{turn}")
+        self.stage.drop(f"placed_{turn}", f"main_{turn}")
+        return inside
 
     def settle(self, inside: DataFrame, edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Link sets outside the largest components to new hubs from there, in rounds.
@@ -194,15 +198,15 @@ class JaccardJoin:
         turn, tried, found = 1, 1, 1
         while WORTH * found >= tried > 0:
             outside, main = inside.where("label != main"), inside.where("label = main")
-            pairs = self.stage.save(self.closest(outside, first_hubs(main, turn)), f"turn_{turn}")
-            more = self.verified(pairs, f"turn_{turn}")
-            tried, found = pairs.count(), more.count()
+            more, tried = self.verified(self.closest(outside, first_hubs(main, turn)), f"turn_{turn}")
+            found = more.count()
             if found:
                 edges = edges.union(more)
                 labels = components(edges, self.stage, f"turn_{turn}")
                 known = labels.select(F.col("node").alias("set_id"), F.col("label").alias("__label"))
                 moved = inside.drop("main").join(known, "set_id", "left").withColumn("label", F.coalesce("__label", "label"))
-                inside = self.with_main(moved.drop("__label"), str(turn))
+                inside = self.with_main(moved.drop("__label"), turn)
+                self.stage.drop(f"inside_{turn - 1}")
             turn += 1
         return edges, inside
 
@@ -219,14 +223,15 @@ class JaccardJoin:
         )
         return met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
-    def verified(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs whose exact intersection reaches the threshold.
+    def verified(self, pairs: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """The pairs whose exact intersection reaches the threshold, and how many were compared.
 
         Each set is stored once, from the first document that has it. Finer
         signatures drop most pairs just below the threshold before any whole
         set is shuffled.
         """
         pairs = self.stage.save(pairs, f"{name}_pairs")
+        compared = pairs.count()
         ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         first = self.stage.save(self.first.join(ends, "set_id", "left_semi"), f"{name}_first")
         width = self.width
@@ -273,8 +278,8 @@ class JaccardJoin:
         edges = self.stage.save(
             common.where(100 * F.col("i") >= self.percent * (F.col("n") - F.col("i"))).select("a", "b").distinct(), f"{name}_edges"
         )
-        self.stage.drop(f"{name}_sets")
-        return edges
+        self.stage.drop(*[f"{name}_{part}" for part in ("pairs", "first", "sets", "near")])
+        return edges, compared
 
     def run(self) -> DataFrame:
         width = self.width
@@ -292,10 +297,13 @@ class JaccardJoin:
         )
         self.first = rows.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"))
         groups = self.shared_keys(rows, members)
-        edges = self.verified(self.hub_pairs(groups, members), "hub")
+        edges, _ = self.verified(self.hub_pairs(groups, members), "hub")
+        self.stage.drop("picks", "picked", "hubs")
         labels = components(edges, self.stage, "first")
-        edges, inside = self.settle(self.unsettled(groups, members, labels), edges, labels)
-        more = self.verified(self.open_pairs(inside), "open")
+        inside = self.unsettled(groups, members, labels)
+        self.stage.drop("shared", "groups", "members")
+        edges, inside = self.settle(inside, edges, labels)
+        more, _ = self.verified(self.open_pairs(inside), "open")
         labels = components(edges.union(more), self.stage, "last")
         known = labels.select(F.col("node").alias("set_id"), "label")
         placed = self.stage.save(
