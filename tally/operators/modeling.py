@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.columns import clip
 from tally.operators.ordering import consecutive_positions, top_rows
 
 FEATURES = "__features"
@@ -80,6 +81,39 @@ def fit_logistic(
     return logistic_pipeline(categorical, numeric, label, 1.0 / (c * n), max_iter).fit(train)
 
 
+def fit_numeric(train: DataFrame, numeric: Sequence[str], label: str) -> PipelineModel:
+    """Logistic regression on numbers only, without a penalty."""
+    assembler = VectorAssembler(inputCols=list(numeric), outputCol=FEATURES)
+    return Pipeline(stages=[assembler, LogisticRegression(featuresCol=FEATURES, labelCol=label)]).fit(train)
+
+
+def fit_trees(
+    train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str,
+    trees: int = 40, depth: int = 8, seed: int = 42,
+) -> PipelineModel:
+    """Fit an ensemble of decision trees; categorical columns are split by level.
+
+    A tree compares all levels of a column at a node, so it needs at least as
+    many bins as the longest column has levels.
+    """
+    indexed = [f"__idx_{c}" for c in categorical]
+    indexer = StringIndexer(
+        inputCols=list(categorical), outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
+    ).fit(train)
+    levels = max((len(labels) for labels in indexer.labelsArray), default=0)
+    forest = RandomForestClassifier(
+        featuresCol=FEATURES, labelCol=label, numTrees=trees, maxDepth=depth, maxBins=max(32, levels + 1), seed=seed
+    )
+    assembler = VectorAssembler(inputCols=indexed + list(numeric), outputCol=FEATURES)
+    return Pipeline(stages=[indexer, assembler, forest]).fit(train)
+
+
+def log_loss(label: str, probability: str) -> Column:
+    """Mean of minus the logarithm of the probability that was given to the true class (an aggregate)."""
+    true_class = F.when(F.col(label) == 1, F.col(probability)).otherwise(1 - F.col(probability))
+    return F.avg(-F.ln(clip(true_class, 1e-15, 1 - 1e-15)))
+
+
 def coefficient_table(
     spark: SparkSession, model: PipelineModel, categorical: Sequence[str], numeric: Sequence[str]
 ) -> DataFrame:

@@ -12,9 +12,10 @@ the origin that holds a tenth of all rows is pre-summed in every task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.columns import bin_right_closed, clip, collapse_space
@@ -23,6 +24,7 @@ from tally.operators.measures import pivot_mean
 from tally.operators.ordering import exact_auc, top_rows
 from tally.operators.quality import null_profile
 from tally.operators.sampling import stratified_split
+from tally.session import work_root
 
 # Right-closed distance bands in miles, with their labels.
 DISTANCE_EDGES = (0, 500, 1000, 1500, 2000, 10000)
@@ -274,3 +276,60 @@ def auc_by_carrier(preds: DataFrame, test: DataFrame) -> DataFrame:
         "carrier", (F.col("positives") + F.col("negatives")).alias("rows"),
         F.col("positives").alias("delayed"), "auc",
     )
+
+
+def compare_models(fitted: DelayModel) -> DataFrame:
+    """Exact AUC and log loss of the delay model, of decision trees and of a constant guess.
+
+    All three are judged on the same held-out rows; the constant is the delay
+    rate of the training rows, which ranks no flight above another.
+    """
+    trees = modeling.fit_trees(fitted.train, CATEGORICAL, NUMERIC, LABEL)
+    guess = fitted.train.agg(_rate()).scalar()
+    scored = {
+        "logistic": predictions(fitted).select(LABEL, "probability"),
+        "trees": modeling.score_rows(trees, fitted.test, [LABEL]).select(LABEL, "probability"),
+        "base_rate": fitted.test.select(LABEL, guess.alias("probability")),
+    }
+    rows = reduce(DataFrame.union, [df.withColumn("model", F.lit(name)) for name, df in scored.items()])
+    work_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    losses = rows.groupBy("model").agg(
+        F.count(F.lit(1)).alias("test_rows"), modeling.log_loss(LABEL, "probability").alias("log_loss")
+    )
+    auc = exact_auc(rows, LABEL, "probability", ["model"]).select("model", F.col("auc").alias("roc_auc"))
+    return losses.join(auc, "model", "left").select("model", "test_rows", "roc_auc", "log_loss")
+
+
+# Cancellation model -------------------------------------------------------
+
+def split_cancellations(clean: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Modelling rows with a known outcome, ``cancelled`` as 0 or 1, and ``split`` = test or train.
+
+    Announced delays are no inputs: they are only known once a flight is near.
+    """
+    rows = modelling_rows(clean).select("flight_id", *CATEGORICAL, *NUMERIC)
+    outcome = cancellations.select("flight_id", F.col("cancelled").cast("int").alias("cancelled"))
+    return stratified_split(rows.join(outcome, "flight_id"), "cancelled", "flight_id", TEST_SIZE, SPLIT_SEED)
+
+
+def fit_cancellation_model(split: DataFrame) -> PipelineModel:
+    """Logistic regression of cancellations on the training rows, one weight for each level and number."""
+    train = split.where(F.col("split") == "train")
+    return modeling.fit_logistic(train, CATEGORICAL, NUMERIC, "cancelled", max_iter=100)
+
+
+def cancellation_drivers(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The factors that raise and lower the chance of a cancellation most."""
+    return modeling.top_drivers(modeling.coefficient_table(spark, model, CATEGORICAL, NUMERIC))
+
+
+def cancellation_summary(split: DataFrame, scored: DataFrame) -> DataFrame:
+    """One row: modelling and held-out rows, the cancelled ones among them, and the model's exact AUC."""
+    held_out = F.col("split") == "test"
+    rows = split.agg(
+        F.count(F.lit(1)).alias("modelling_rows"), F.count_if(F.col("cancelled") == 1).alias("cancelled_rows"),
+        F.count_if(held_out).alias("test_rows"), F.count_if(held_out & (F.col("cancelled") == 1)).alias("test_cancelled"),
+    )
+    auc = exact_auc(scored, "cancelled", "probability").select("auc").scalar()
+    return rows.select("*", auc.alias("roc_auc"))

@@ -14,7 +14,9 @@ joined to the rows it describes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.columns import (
@@ -26,6 +28,7 @@ from tally.functions.columns import (
 )
 from tally.operators.measures import rate_per_capita
 from tally.operators.ordering import top_rows_within
+from tally.sources.files import csv_text_scan, first_available_scan
 
 HEADER_ROW = 3
 TITLE_ROW = 0
@@ -211,6 +214,26 @@ def estimate_columns(population: DataFrame, prefix: str = POPULATION_PREFIX) ->
     return sorted(c for c in population.columns if c.startswith(prefix))
 
 
+def load_population(spark: SparkSession, vintages: Sequence[tuple[int, str]]) -> DataFrame:
+    """Population estimates from the first of several CSV vintages that can be read.
+
+    ``vintages`` are release years and paths in order of preference. If none
+    can be read, the last error is raised. Returns ``vintage``, ``sumlev`` and
+    ``name`` as stored, and the release's latest estimate.
+    """
+    years = {path: year for year, path in vintages}
+
+    def read(spark: SparkSession, path: str) -> DataFrame:
+        rows = csv_text_scan(spark, path)
+        column = estimate_columns(rows)[-1]
+        return rows.select(
+            F.lit(years[path]).alias("vintage"), F.col("SUMLEV").alias("sumlev"), F.col("NAME").alias("name"),
+            F.lit(column).alias("estimate_column"), F.col(column).cast("long").alias("population"),
+        )
+
+    return first_available_scan(spark, [path for _, path in vintages], read)
+
+
 def latest_estimate(population: DataFrame, area: str = NATION) -> DataFrame:
     """``(estimate_column, population)`` of the one row named ``area``.
 

@@ -162,6 +162,28 @@ def flight_delay_job(spark: SparkSession, folder: str, out: str | None = None) -
     return _counts(spark, counts)
 
 
+def flight_cancellation_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Join flights to their status, summarize the causes, fit and evaluate the cancellation model.
+
+    CSV exports (with a header row): the model's strongest drivers and the
+    reasons per month. Also stored: the split rows, the held-out
+    probabilities, the class report at the 0.5 cut and the returned summary.
+    """
+    out = out or job_folder(spark, "flight_cancellation_job", hashlib.sha256(folder.encode()).hexdigest()[:16])
+    raw, status = read_table(spark, folder, "flights"), read_table(spark, folder, "flight_cancellations")
+    csv_sink(flights.cancellation_reasons(raw, status), f"{out}/export/cancellation_reasons_csv")
+    materialize(flights.split_cancellations(flights.flights_clean(raw), status), f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    model = flights.fit_cancellation_model(split)
+    csv_sink(flights.cancellation_drivers(spark, model), f"{out}/export/cancellation_drivers_csv")
+    scored = modeling.score_rows(model, split.where(F.col("split") == "test"), ["flight_id", "cancelled"])
+    materialize(scored, f"{out}/predictions")
+    scored = spark.read.parquet(f"{out}/predictions")
+    materialize(modeling.class_report(scored, "cancelled"), f"{out}/class_report")
+    materialize(flights.cancellation_summary(split, scored), f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
+
+
 def offense_workbook_job(
     spark: SparkSession,
     folder: str,

@@ -13,6 +13,7 @@ tenth of all items never becomes one hot task either way.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -26,9 +27,10 @@ from tally.functions.columns import (
     normalize_label,
     threshold_score,
 )
-from tally.operators import quality
+from tally.operators import modeling, quality
 from tally.operators.ordering import top_rows
 from tally.operators.sampling import bernoulli_sample, surrogate_key
+from tally.session import work_root
 
 RECENCY_DAYS = (30, 90, 180, 365)
 FREQUENCY_ORDERS = (12, 8, 5, 2)
@@ -519,3 +521,53 @@ def table_shapes(products, customers, orders, items) -> DataFrame:
     return quality.table_shapes(
         {"products": products, "customers": customers, "retail_orders": orders, "retail_order_items": items}
     )
+
+
+# Repeat orders ------------------------------------------------------------
+
+REPEAT_DAYS = 90
+
+
+def order_history(orders: DataFrame, finance: DataFrame, cuts: Mapping[str, dt.date]) -> DataFrame:
+    """What is known of every customer on each of several days, all from one pass over the orders.
+
+    For each name in ``cuts`` a struct with ``recency_days``, ``order_count``,
+    ``revenue`` up to that day, and ``ordered_again``: whether an order follows
+    within :data:`REPEAT_DAYS`. Customers without an earlier order have a null struct.
+    """
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "customer_id", "order_date")
+    priced = dated.join(finance.select("order_id", "order_revenue"), "order_id", "left")
+    aggregates, columns = [], []
+    for name, day in cuts.items():
+        past = F.col("order_date") <= F.lit(day)
+        later = ~past & (F.col("order_date") <= F.lit(day + dt.timedelta(days=REPEAT_DAYS)))
+        aggregates += [
+            F.max(F.when(past, F.col("order_date"))).alias(f"__last_{name}"), F.count_if(past).alias(f"__count_{name}"),
+            F.sum(F.when(past, F.col("order_revenue"))).alias(f"__revenue_{name}"), F.max(later).alias(f"__again_{name}"),
+        ]
+        columns.append(F.when(F.col(f"__count_{name}") > 0, F.struct(
+            F.date_diff(F.lit(day), f"__last_{name}").alias("recency_days"), F.col(f"__count_{name}").alias("order_count"),
+            F.coalesce(f"__revenue_{name}", F.lit(0.0)).alias("revenue"), F.col(f"__again_{name}").cast("int").alias("ordered_again"),
+        )).alias(name))
+    return priced.groupBy("customer_id").agg(*aggregates).select("customer_id", *columns)
+
+
+def repeat_order_prediction(orders: DataFrame, finance: DataFrame) -> DataFrame:
+    """Every customer's chance of another order in the last :data:`REPEAT_DAYS` days of the table.
+
+    The model learns from the same measures taken that many days earlier, with
+    the orders since then as outcome, so no order of the predicted period is
+    used. If there was no customer yet to learn from, each chance is 0.5.
+    """
+    work_root(orders.sparkSession)
+    last = orders.agg(F.max("order_date")).first()[0] or dt.date(1970, 1, 1)
+    now = last - dt.timedelta(days=REPEAT_DAYS)
+    history = order_history(orders, finance, {"now": now, "before": now - dt.timedelta(days=REPEAT_DAYS)}).checkpoint()
+    inputs = [F.log1p("recency_days").alias("__recency"), F.log1p("order_count").alias("__orders"), F.asinh("revenue").alias("__revenue")]
+    known = history.where("before is not null").select("before.*").select("ordered_again", *inputs)
+    rows = history.where("now is not null").select("customer_id", "now.*")
+    names = ["customer_id", "recency_days", "order_count", "revenue", "ordered_again"]
+    if known.isEmpty():
+        return rows.select(*names, F.lit(0.5).alias("probability"))
+    model = modeling.fit_numeric(known, ["__recency", "__orders", "__revenue"], "ordered_again")
+    return modeling.score_rows(model, rows.select("*", *inputs), names).drop("prediction")

@@ -116,6 +116,15 @@ def delay_auc_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     return flights.auc_by_carrier(flights.predictions(fitted), fitted.test)
 
 
+def delay_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return flights.compare_models(delay_model(spark, folder))
+
+
+def cancellation_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    split = flights.split_cancellations(_clean(spark, folder), read_table(spark, folder, "flight_cancellations"))
+    return flights.cancellation_drivers(spark, flights.fit_cancellation_model(split))
+
+
 def cancellation_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return flights.cancellation_reasons(
         read_table(spark, folder, "flights"), read_table(spark, folder, "flight_cancellations")

@@ -136,3 +136,7 @@ def cohort_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return retail.product_pair_affinity(_t(spark, folder, "retail_order_items"))
+
+
+def repeat_order_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.repeat_order_prediction(_t(spark, folder, "retail_orders"), _order_fin(spark, folder))

@@ -43,10 +43,27 @@ def _listing(spark: SparkSession, path: str):
     return system.listStatus(target) if system.exists(target) else None
 
 
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Folders named ``<prefix>=<number>`` below ``path`` whose writing was completed, by number."""
+    found = {}
+    for status in _listing(spark, path) or []:
+        folder = status.getPath()
+        name, _, number = folder.getName().partition("=")
+        if name == prefix and path_exists(spark, f"{folder}/_SUCCESS"):
+            found[int(number)] = str(folder)
+    return found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _listing(spark, path) is not None
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def path_version(spark: SparkSession, path: str) -> str:
     """Names, sizes and modification times of the files at ``path``, on any storage Spark reads."""
     files = _listing(spark, path) or []

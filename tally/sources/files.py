@@ -25,6 +25,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.option("inferSchema", "true").csv(path)
 
 
+def csv_text_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with the columns that their header row names, all as unchanged text.
+
+    Leading zeros, outer spaces, quotes and line breaks survive; empty cells are null.
+    """
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path)
+
+
 def first_available_scan(
     spark: SparkSession,
     paths: Sequence[str],
