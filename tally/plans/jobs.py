@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tally.operators import modeling
 from tally.plans import flights, incidents, retail, workforce
-from tally.session import job_folder
+from tally.session import finished_folders, job_folder
 from tally.sources.files import first_available_scan
-from tally.sources.sinks import clustered_write, csv_sink, materialize
+from tally.sources.sinks import RUN, append_once, appended, clustered_write, csv_sink, materialize
 from tally.sources.tables import read_table, table_path
 
 
@@ -35,7 +35,7 @@ def retail_analytics_job(spark: SparkSession, folder: str, out: str | None = Non
 
     Stored: the three audits under ``audit/``, the five reports, and layouts of
     order items bucketed by ``order_id`` and orders bucketed by ``customer_id``
-    (``layout/``) for later joins without a shuffle.
+    (``layout/``), which the reports read without shuffling them again.
     """
     out = out or job_folder(spark, "retail_analytics_job")
     products, customers, orders, items = (
@@ -51,10 +51,12 @@ def retail_analytics_job(spark: SparkSession, folder: str, out: str | None = Non
     clustered_write(orders, "tally_retail_orders", f"{out}/layout/retail_orders",
                     ["customer_id"], buckets, ["customer_id", "order_date"])
 
+    # From here on items are read clustered by order, and orders by customer.
+    items, orders = spark.table("tally_retail_order_items"), spark.table("tally_retail_orders")
     counts = []
-    n = materialize(retail.item_finance(items, products), f"{out}/retail_item_finance")
+    n = materialize(retail.item_finance(items, products, bucketed=True), f"{out}/retail_item_finance")
     counts.append(("retail_item_finance", n))
-    n = materialize(retail.order_finance(orders, items, products), f"{out}/retail_order_finance")
+    n = materialize(retail.order_finance(orders, items, products, bucketed=True), f"{out}/retail_order_finance")
     counts.append(("retail_order_finance", n))
     order_fin = spark.read.parquet(f"{out}/retail_order_finance")
     counts.append(("cohort_retention", materialize(retail.cohort_retention(orders), f"{out}/cohort_retention")))
@@ -64,6 +66,26 @@ def retail_analytics_job(spark: SparkSession, folder: str, out: str | None = Non
     return _counts(spark, counts)
 
 
+def rfm_history_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Add the customer scores of every month that has ended since the last run to a stored history.
+
+    Each input folder has its own history, which is returned. A month is added
+    once: a repeated run adds nothing, and what a broken run left is ignored.
+    """
+    out = out or job_folder(spark, "rfm_history_job", hashlib.sha256(folder.encode()).hexdigest()[:16])
+    products, orders, items = (read_table(spark, folder, n) for n in ("products", "retail_orders", "retail_order_items"))
+    runs = finished_folders(spark, out, RUN)
+    after = max((run.partition("_")[2] for run in runs), default=None)
+    latest = orders.agg(F.max("order_date")).first()[0]
+    scores = retail.month_end_scores(orders, retail.order_finance(orders, items, products), after)
+    if latest is not None:
+        # The day after the latest order lies in the first month that isn't complete.
+        last = (latest + dt.timedelta(days=1)).replace(day=1) - dt.timedelta(days=1)
+        if after is None or f"{last:%Y-%m}" > after:
+            append_once(scores, out, f"{after or 'start'}_{last:%Y-%m}")
+    return appended(spark, out, scores.schema)
+
+
 def retail_load_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the retail rows that meet every rule, and quarantine the others with the rules they break.
 

@@ -44,22 +44,27 @@ ITEM_FINANCE_COLUMNS = [
 ]
 
 
-def distinct_items(items: DataFrame, cluster_by_order: bool = False) -> DataFrame:
+def distinct_items(items: DataFrame, cluster_by_order: bool = False, bucketed: bool = False) -> DataFrame:
     """One row per ``order_item_id``; re-sent copies are identical rows.
 
     With ``cluster_by_order`` the rows are hash-partitioned by ``order_id``
     first. Copies share their order, so the copy removal then needs no
     shuffle of its own and the partitioning carries on to per-order sums.
+    Items ``bucketed`` by order are partitioned that way as they are stored.
     """
+    if bucketed:
+        return items.dropDuplicates(["order_id", "order_item_id"])
     if cluster_by_order:
         return items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
     return items.dropDuplicates(["order_item_id"])
 
 
-def item_finance(items: DataFrame, products: DataFrame, cluster_by_order: bool = False) -> DataFrame:
+def item_finance(
+    items: DataFrame, products: DataFrame, cluster_by_order: bool = False, bucketed: bool = False
+) -> DataFrame:
     """Every distinct item with a product row, with revenue, cost and margin."""
     prices = products.select("product_id", "category", "name", "unit_cost", "unit_price")
-    joined = distinct_items(items, cluster_by_order).join(prices, "product_id", "inner")
+    joined = distinct_items(items, cluster_by_order, bucketed).join(prices, "product_id", "inner")
     revenue = F.col("quantity") * F.col("unit_price")
     cost = F.col("quantity") * F.col("unit_cost")
     return joined.select(
@@ -69,13 +74,14 @@ def item_finance(items: DataFrame, products: DataFrame, cluster_by_order: bool =
     )
 
 
-def order_finance(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+def order_finance(orders: DataFrame, items: DataFrame, products: DataFrame, bucketed: bool = False) -> DataFrame:
     """Revenue, cost and margin per order that has priced items.
 
     Items are summed per order before the join with orders, so the join
-    sees one row per order on both sides.
+    sees one row per order on both sides. Items stored ``bucketed`` by order
+    are summed without a shuffle.
     """
-    per_order = item_finance(items, products, cluster_by_order=True).groupBy("order_id").agg(
+    per_order = item_finance(items, products, cluster_by_order=True, bucketed=bucketed).groupBy("order_id").agg(
         F.sum("revenue").alias("order_revenue"),
         F.sum("cost").alias("order_cost"),
         F.sum("margin").alias("order_margin"),
@@ -197,6 +203,37 @@ def rfm_scores(
     )
 
 
+def month_end_scores(orders: DataFrame, order_fin: DataFrame, after: str | None = None) -> DataFrame:
+    """Recency, frequency and monetary scores at the end of every complete month after ``after`` (``YYYY-MM``).
+
+    A month is complete once an order has its last day or a later one. Each
+    customer's orders are summed per month; the running sums hold until the
+    month before the next order, so months without orders get rows as well.
+    The window covers one customer's months, a number that the calendar bounds.
+    """
+    latest = orders.select(F.max("order_date")).scalar()
+    this_month = F.trunc(latest, "month")
+    last_month = F.when(F.last_day(latest) == latest, this_month).otherwise(F.add_months(this_month, -1)).cast("date")
+    sums = order_fin.where(F.col("order_date").isNotNull()).groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.max("order_date").alias("last"), F.count("order_id").alias("orders"), exact_sum("order_revenue").alias("revenue")
+    )
+    own = Window.partitionBy("customer_id").orderBy("month")
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    next_order = F.lead("month").over(own)
+    first = F.col("month") if after is None else F.greatest("month", F.add_months(F.lit(f"{after}-01").cast("date"), 1))
+    held = sums.select(
+        "customer_id", "last", F.sum("orders").over(so_far).alias("order_count"), F.sum("revenue").over(so_far).alias("__revenue"),
+        first.alias("__from"), F.least(F.add_months(next_order, -1), last_month).alias("__to"),
+    ).where(F.col("__from") <= F.col("__to"))
+    months = held.withColumn("__month", F.explode(F.sequence("__from", "__to", F.expr("interval 1 month"))))
+    return months.withColumn("recency_days", F.date_diff(F.last_day("__month"), "last")).select(
+        month_key("__month").alias("month"), "customer_id", "order_count", F.round("__revenue", 2).alias("total_revenue"), "recency_days",
+        threshold_score("recency_days", RECENCY_DAYS, higher_is_better=False).alias("r_score"),
+        threshold_score("order_count", FREQUENCY_ORDERS, higher_is_better=True).alias("f_score"),
+        threshold_score("__revenue", MONETARY_REVENUE, higher_is_better=True).alias("m_score"),
+    )
+
+
 def rfm_score_counts(rfm: DataFrame) -> DataFrame:
     """Customers per score (1 to 5) of each RFM dimension; all 15 rows, zeros kept."""
     long = rfm.select(

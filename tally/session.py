@@ -43,14 +43,14 @@ def _listing(spark: SparkSession, path: str):
     return system.listStatus(target) if system.exists(target) else None
 
 
-def finished_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Folders named ``<prefix>=<number>`` below ``path`` whose writing was completed, by number."""
+def finished_folders(spark: SparkSession, path: str, prefix: str) -> dict[str, str]:
+    """Folders named ``<prefix>=<value>`` below ``path`` whose writing was completed, by value."""
     found = {}
     for status in _listing(spark, path) or []:
         folder = status.getPath()
-        name, _, number = folder.getName().partition("=")
+        name, _, value = folder.getName().partition("=")
         if name == prefix and path_exists(spark, f"{folder}/_SUCCESS"):
-            found[int(number)] = str(folder)
+            found[value] = str(folder)
     return found
 
 

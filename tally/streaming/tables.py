@@ -116,7 +116,7 @@ class _KeyedTable(_BatchFolders):
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The last snapshot and the changes after it, from batches below ``before`` if given."""
         known = lambda path, prefix: {
-            n: f for n, f in finished_folders(spark, path, prefix).items() if before is None or n < before
+            int(n): f for n, f in finished_folders(spark, path, prefix).items() if before is None or int(n) < before
         }
         snapshots, changes = known(self.snapshots, UP_TO), known(self.path, BATCH)
         last = max(snapshots, default=-1)
