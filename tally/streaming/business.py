@@ -7,21 +7,25 @@
   current as additive per-batch sums and malformed months are appended to a
   quarantine. Whether an employee is known is looked up when the table is read.
 * Offense workbooks: spreadsheet rows arrive in any order and a workbook's
-  rows may span batches. Data rows wait in a pending table until their
-  workbook's title and header rows have arrived; then they are parsed with
-  the same functions as the batch report and added to per-area totals.
+  rows may span batches. Data rows wait in the workbook's own state until its
+  title and header rows have arrived; then they are parsed with the same
+  functions as the batch report and added to per-area totals.
 
-Copies are dropped with streaming deduplication on the row key, whose state
-lives in the query checkpoint.
+Copies are dropped by the row key, with state that lives in the query
+checkpoint.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tally.session import path_exists
 from tally.plans import incidents, workforce
 from tally.schemas import EMPLOYEE_SALES, RETAIL_ORDER_ITEMS, SHEET_ROWS
 from tally.streaming.tables import BatchRows, DeltaTable, UpsertTable, file_stream, run_until_caught_up
@@ -138,71 +142,65 @@ AREA_STATE = T.StructType([
 LAYOUT_ROWS = (incidents.TITLE_ROW, incidents.HEADER_ROW)
 
 
-class WorkbookAssembler:
-    """Per-batch step of the workbook stream.
+def held_rows(held: dict, arrived: Iterable[tuple[int, list]]) -> list[tuple[int, list]]:
+    """Rows of one workbook that can be parsed now; ``held`` is what it keeps and is changed in place.
 
-    Kept across batches, each written per batch so a replayed batch replaces
-    its own output: ``layout`` (title and header rows of every workbook),
-    ``pending`` (data rows whose workbook is not yet complete) and the
-    ``totals`` contributions per area and year.
+    ``held`` has the numbers of all rows ``seen``, the ``layout`` rows (title
+    and header) and the ``waiting`` ones. Nothing is released before the
+    layout is complete; from then on, each release starts with the layout
+    rows. Rows that were seen before are copies.
     """
+    before = len(held["layout"])
+    for number, cells in arrived:
+        if number not in held["seen"]:
+            held["seen"].append(number)
+            held["layout" if number in LAYOUT_ROWS else "waiting"].append((number, cells))
+    complete = len(held["layout"]) == len(LAYOUT_ROWS)
+    if not complete or (before == len(held["layout"]) and not held["waiting"]):
+        return []
+    ready, held["waiting"] = [*held["layout"], *held["waiting"]], []
+    return ready
+
+
+def release_rows(
+    key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """:func:`held_rows` with the workbook's rows kept in the stream's own state."""
+    held = json.loads(state.get[0]) if state.exists else {"seen": [], "layout": [], "waiting": []}
+    rows = ((int(n), list(c)) for part in arrived for n, c in zip(part["row_index"], part["cells"], strict=True))
+    ready = held_rows(held, rows)
+    state.update((json.dumps(held),))
+    out = pd.DataFrame(ready, columns=["row_index", "cells"])
+    out.insert(0, "sheet_index", 0)
+    out.insert(0, "file_name", key[0])
+    yield out
 
-    def __init__(self, out: str):
-        self.layout_path = f"{out}/layout"
-        self.pending_path = f"{out}/pending"
-        self.totals = DeltaTable(f"{out}/totals", ["area", "year"], AREA_STATE)
-
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        schema = T.StructType(list(SHEET_ROWS.fields) + [T.StructField("batch", T.LongType())])
-        if not path_exists(spark, path):  # no batch has been written yet
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where(F.col("sheet_index") == 0).persist()
-        layout_new = rows.where(F.col("row_index").isin(*LAYOUT_ROWS))
-        layout_new.write.mode("overwrite").parquet(f"{self.layout_path}/batch={batch_id}")
-
-        layout = self._read(spark, self.layout_path).where(F.col("batch") <= batch_id)
-        parts = F.array_sort(F.collect_set("row_index"))
-        complete_at = (
-            layout.groupBy("file_name")
-            .agg(parts.alias("__parts"), F.max("batch").alias("__done"))
-            .where(F.size("__parts") == len(LAYOUT_ROWS))
-            .select("file_name", "__done")
-        )
-        newly = complete_at.where(F.col("__done") == batch_id).select("file_name")
-        complete = complete_at.select("file_name")
+def run_offense_workbooks(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> None:
+    """Keep area and year offense totals current as workbook rows arrive.
 
-        data = rows.where(~F.col("row_index").isin(*LAYOUT_ROWS)).drop("batch")
-        waiting = self._read(spark, self.pending_path).where(F.col("batch") < batch_id).drop("batch")
-        ready = data.join(complete, "file_name", "left_semi").unionByName(
-            waiting.join(newly, "file_name", "left_semi")
-        )
-        data.join(complete, "file_name", "left_anti").write.mode("overwrite").parquet(
-            f"{self.pending_path}/batch={batch_id}"
-        )
+    Each workbook's title and header, and the rows that wait for them, are
+    keyed state: a batch only touches the workbooks that it has rows of,
+    however many came before. Released rows are parsed with the functions of
+    the batch reports and added to the totals of their area and year.
+    """
+    rows = file_stream(spark, source, SHEET_ROWS, files_per_batch).where(F.col("sheet_index") == 0)
+    released = rows.groupBy("file_name").applyInPandasWithState(
+        release_rows, SHEET_ROWS, "held string", "append", GroupStateTimeout.NoTimeout
+    )
+    totals = DeltaTable(f"{out}/totals", ["area", "year"], AREA_STATE)
 
-        # Workbooks with rows to add, and workbooks completed now: the latter
-        # contribute their area and year even when they hold no rows yet.
-        touched = ready.select("file_name").unionByName(newly).distinct()
-        their_layout = layout.drop("batch").join(touched, "file_name", "left_semi")
-        books = their_layout.unionByName(ready.select(*SHEET_ROWS.fieldNames()))
-        clean = incidents.detail_rows(incidents.offense_clean(books))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        ready = batch.persist()
+        layout = ready.where(F.col("row_index").isin(*LAYOUT_ROWS))
+        clean = incidents.detail_rows(incidents.offense_clean(ready))
         per_file = clean.groupBy("file_name").agg(*[F.sum(c).alias(c) for c in incidents.SHARED])
-        titled = incidents.workbook_area_year(their_layout).join(per_file, "file_name", "left")
-        delta = titled.groupBy("area", "year").agg(*[F.sum(c).alias(c) for c in incidents.SHARED])
-        self.totals.add(delta, batch_id)
-        rows.unpersist()
+        # A workbook counts for its area and year even while it has no rows yet.
+        titled = incidents.workbook_area_year(layout).join(per_file, "file_name", "left")
+        totals.add(titled.groupBy("area", "year").agg(*[F.sum(c).alias(c) for c in incidents.SHARED]), batch_id)
+        ready.unpersist()
 
-
-def run_offense_workbooks(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> None:
-    """Keep area and year offense totals current as workbook rows arrive."""
-    rows = file_stream(spark, source, SHEET_ROWS, files_per_batch).dropDuplicates(
-        ["file_name", "sheet_index", "row_index"]
-    )
-    run_until_caught_up(rows, f"{out}/_checkpoint", WorkbookAssembler(out))
+    run_until_caught_up(released, f"{out}/_checkpoint", add)
 
 
 def offense_rates_table(spark: SparkSession, out: str, population: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import types as T
 
 from tally.session import run_folder
+from tally.streaming.business import LAYOUT_ROWS, held_rows
 from tally.streaming.tables import COMPACT_EVERY, DeltaTable, UpsertTable
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
@@ -37,3 +38,15 @@ def test_files_read_stay_level_and_replays_change_nothing(spark):
 def test_table_without_batches_is_empty(spark):
     table = DeltaTable(run_folder(spark, "tests", "no_batches"), ["k"], SCHEMA)
     assert table.read(spark).columns == ["k", "v"] and table.read(spark).collect() == []
+
+
+def test_workbook_rows_wait_for_title_and_header():
+    title, header = LAYOUT_ROWS
+    held = {"seen": [], "layout": [], "waiting": []}
+    assert held_rows(held, [(7, ["a", "1"]), (title, ["Title"])]) == []
+    assert held_rows(held, [(7, ["a", "1"])]) == []  # a copy
+    layout = [(title, ["Title"]), (header, ["Head"])]
+    assert held_rows(held, [(header, ["Head"]), (8, ["b", "2"])]) == [*layout, (7, ["a", "1"]), (8, ["b", "2"])]
+    assert held_rows(held, [(8, ["b", "2"]), (header, ["Head"])]) == []
+    assert held_rows(held, [(9, ["c", "3"])]) == [*layout, (9, ["c", "3"])]
+    assert held["waiting"] == []
