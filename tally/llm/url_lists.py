@@ -36,8 +36,9 @@ def patterns(url: Column) -> Column:
 
 
 def entry(pattern: Column) -> Column:
-    """``pattern`` of a list as :func:`patterns` writes it: the host in lower case, the path as it is."""
-    return F.concat(F.lower(F.regexp_extract(pattern, r"^[^/]*", 0)), F.regexp_extract(pattern, r"(?s)/.*", 0))
+    """``pattern`` of a list as :func:`patterns` writes it: the host in lower case, the path without empty steps."""
+    path = F.regexp_replace(F.regexp_replace(F.regexp_extract(pattern, r"(?s)/.*", 0), "/+", "/"), r"/\z", "")
+    return F.concat(F.lower(F.regexp_extract(pattern, r"^[^/]*", 0)), path)
 
 
 def intervals(changes: DataFrame) -> DataFrame:
