@@ -33,7 +33,7 @@ INSULTS = (
 #: Labelled documents to learn from, candidate terms to weigh, voters to keep.
 TRAIN_ROWS, CANDIDATES, VOTERS = 16_000, 3_000, 400
 #: Word beginnings that can vote, in characters.
-STEMS = (4, 5)
+STEMS = (4, 5, 6, 8)
 EDGES = ".,;:!?\"'()[]{}*#$%&|<>-_"
 
 
@@ -97,7 +97,7 @@ def choose_voters(labels: np.ndarray, matrix: np.ndarray, fixed: int, limit: int
         gain = np.minimum(need[:, None], toxic).sum(0) - 2 * clean
         gain[chosen] = 0
         best = int(np.argmax(gain))
-        if gain[best] < 3:
+        if gain[best] < 2:
             break
         chosen.append(best)
         need = np.clip(need - toxic[:, best], 0, 2)
