@@ -1,7 +1,7 @@
 """Main text of web pages from a tree-structured graphical model.
 
-Block elements of a page are the nodes of a tree, each either main text or
-not. A node's tag, names and links speak for one of the two; a potential
+Block elements of a page, and named elements within a line, are the nodes of a
+tree, each either main text or not. A node's tag, names and links speak for one of the two; a potential
 between parent and child says how often one follows the other. Messages
 passed up from the leaves and down from the root give each node's exact
 probability of being main text. All rates are counted on labelled pages.
@@ -42,6 +42,8 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rt s samp small span strike strong sub "
     "sup time tt u var".split()
 )
+#: Hidden elements that may close themselves, as ``<svg/>`` does.
+DRAWN = {"svg", "math"}
 #: Elements that start a part of the page even without a name.
 PARTS = set("article aside body dialog fieldset footer form header main nav".split())
 #: Open elements that a new element of the given kind ends, as far as the listed containers.
@@ -83,18 +85,35 @@ class Page:
             if tag == "a":
                 links = 0 if closing else 1
             if tag in INLINE:
+                self._inline(tag, rest, stack, bool(closing))
                 continue
             self.pieces.append((-1, " "))
             if closing:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
                 if depth:
                     del stack[depth:]
+            elif tag in DRAWN and rest.endswith("/"):
+                continue
             elif tag in HIDDEN:
                 after = re.compile(f"</{re.escape(tag)}[^>]*(?:>|\\Z)", re.I).search(source, at)
                 at = after.end() if after else len(source)
             elif tag not in VOID:
                 self._open(tag, rest, stack)
 
+    def _inline(self, tag: str, rest: str, stack: list[tuple[str, int]], closing: bool) -> None:
+        """Follow an element within a line: named ones, such as adverts, are nodes; others belong to their block."""
+        depth = len(stack) - 1
+        while stack[depth][0] in INLINE and stack[depth][0] != tag:
+            depth -= 1
+        inside = stack[depth][0] == tag
+        if closing:
+            if inside:
+                del stack[depth:]
+        elif tag != "a" and "=" in rest and (found := self._described(rest))[0]:
+            self._add(tag, *found, stack)
+        elif inside:
+            stack.append((tag, stack[-1][1]))
+
     def _open(self, tag: str, rest: str, stack: list[tuple[str, int]]) -> None:
         ended, within = ENDS.get(tag, ({"p"}, {"table", "div", "article", "section", "body"}))
         for k in range(len(stack) - 1, 0, -1):
@@ -103,12 +122,19 @@ class Page:
                 break
             if stack[k][0] in within:
                 break
+        self._add(tag, *self._described(rest), stack)
+
+    def _described(self, rest: str) -> tuple[list[str], str | None]:
+        """The names in an element's attributes, and its label on training pages."""
         names, mark = [], None
         for key, *value in ATTRIBUTE.findall(rest) if "=" in rest else ():
             if key.lower() in NAMING:
                 names += [n for n in NAME_WORDS.findall("".join(value).lower()) if n not in LAYOUT_NAMES]
             elif key == "data-main":
                 mark = "".join(value)
+        return names, mark
+
+    def _add(self, tag: str, names: list[str], mark: str | None, stack: list[tuple[str, int]]) -> None:
         self.parents.append(stack[-1][1])
         self.tags.append(tag)
         self.names.append(tuple(names))
@@ -129,9 +155,9 @@ class Page:
             out.append(found)
         return out
 
-    def starts(self, node: int) -> int:
-        """1 if the node is named or starts a part of the page, else 0: it then mostly continues its parent."""
-        return int(bool(self.names[node]) or self.tags[node] in PARTS)
+    def kind(self, node: int) -> int:
+        """2 within a line, 1 if the node is named or starts a part of the page, else 0: it then continues its parent."""
+        return 2 if self.tags[node] in INLINE else int(bool(self.names[node]) or self.tags[node] in PARTS)
 
     def text(self, shares: list[float]) -> str:
         """The pieces whose node is main text, white space within and between blocks as one space."""
@@ -143,7 +169,7 @@ class TextModel:
 
     def __init__(self, pages: list[str]) -> None:
         nodes, seen = Counter(), defaultdict(lambda: [0, 0])
-        pairs = [[[1.0, 1e-3], [1e-3, 1.0]], [[1.0, 0.02], [1.0, 1.0]]]
+        pairs = [[[1.0, 1e-3], [1e-3, 1.0]], [[1.0, 0.02], [1.0, 1.0]], [[1.0, 0.02], [0.1, 1.0]]]
         for page in map(Page, pages):
             states: list[int] = []
             for node, (mark, features) in enumerate(zip(page.marks, page.features())):
@@ -153,7 +179,7 @@ class TextModel:
                 for f in features:
                     seen[f][states[node]] += 1
                 if node:
-                    pairs[page.starts(node)][above][states[node]] += 1
+                    pairs[page.kind(node)][above][states[node]] += 1
         self.pairs = [[[p / sum(row) for p in row] for row in kind] for kind in pairs]
         self.evidence = {
             f: math.log((yes + 0.1) / nodes[1]) - math.log((no + 0.1) / nodes[0]) for f, (no, yes) in seen.items()
@@ -162,7 +188,7 @@ class TextModel:
     def shares(self, page: Page) -> list[float]:
         """Probability of being main text for every node, by sum-product message passing."""
         size, parents = len(page.tags), page.parents
-        pairs = [self.pairs[page.starts(node)] for node in range(size)]
+        pairs = [self.pairs[page.kind(node)] for node in range(size)]
         up = []
         for features in page.features():
             odds = sum([self.evidence.get(f, 0.0) for f in features])

@@ -11,6 +11,8 @@ PAGES = {
     '<script>var a = "</p>";</script><!-- <p>no</p> --><ol class="commentlist"><li>Bad</li></ol></main>': "Just text More text",
     '<nav><a href="/">Home</a></nav><article><p>Cut off in the midd': "Cut off in the midd",
     "<article><p>a < b</p><p>Cut tag</p><p clas": "a < b Cut tag",
+    '<article><p>One <svg class="i"/> two <span class="ad">Buy <span>this</span> now</span>and '
+    '<span class="term">three</span>.</p><p>Four <svg><text>no</text></svg>five.</p></article>': "One two and three. Four five.",
     "": "", None: "", "plain": "plain", "<p>": "",
 }
 
