@@ -14,7 +14,8 @@ either, and each query leaves k rows per block.
 Defined cases: vectors that are null or hold null or non-finite components
 take no part; only vectors of equal length are compared; ties go to the
 smaller id; rows with the query's id are not its candidates; repeated rows
-are candidates of their own.
+are candidates of their own; queries with the same id are one query, the one
+with the smallest vector.
 """
 
 from __future__ import annotations
@@ -88,7 +89,8 @@ def top_k(
             "size", F.size("v")
         )
 
-    rows, asked = usable(vectors), usable(queries)
+    rows = usable(vectors)
+    asked = usable(queries).groupBy("id").agg(F.min("v").alias("v")).withColumn("size", F.size("v"))
     blocks, groups = -(-rows.count() // ROWS) or 1, -(-asked.count() // QUERIES) or 1
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

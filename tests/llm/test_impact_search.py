@@ -26,6 +26,13 @@ def test_hits_equal_a_full_scan(spark, monkeypatch):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_a_repeated_query_is_asked_once(spark):
+    vectors = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "vec_id long, vector array<long>")
+    query = vectors.where("vec_id = 3")
+    got = impact_search.top_k(vectors, query.union(query), k=4).collect()
+    assert [(r.rank, r.vec_id) for r in sorted(got)] == [(1, 29), (2, 28), (3, 27), (4, 26)]
+
+
 def test_few_rows_and_empty_table(spark):
     vectors = spark.createDataFrame([(1, [1, 2]), (2, [3, -4]), (3, [1])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in impact_search.top_k(vectors, vectors.where("vec_id = 1")).collect()] == [(1, 1, 2, -5)]
