@@ -6,7 +6,8 @@ up among the passages that messages wrote themselves. So are its paragraphs,
 lines and sentences, for replies that quote only a part. Many messages can write
 the same words, such as greetings: a reply answers one that also quoted what
 the reply quotes one level deeper, if there is any, and the latest before the
-reply. The outermost quotation names the message that a reply answers.
+reply. The outermost quotation, of whatever level, names the message that a
+reply answers.
 Following answers to their start gives each message its conversation and
 depth, and the message keeps only its own words.
 
@@ -83,7 +84,7 @@ def sliced(parsed: DataFrame) -> DataFrame:
 
 
 def written_and_quoted(parsed: DataFrame) -> DataFrame:
-    """Passages and their parts that messages wrote (level 0) or quoted from others (level 1), by hash.
+    """Passages and their parts that messages wrote (level 0) or quoted from others (their outermost level), by hash.
 
     A passage or short part next to a quotation one level deeper is also
     listed ``within`` that: its hash then covers both.
@@ -95,18 +96,20 @@ def written_and_quoted(parsed: DataFrame) -> DataFrame:
 
     def around(said: Column) -> Column:
         deeper = lambda p, i: F.when(F.get(said, i)["level"] == p["level"] + 1, F.get(said, i)["hash"])
+        outermost = F.array_min(F.filter(F.transform(said, lambda p: p["level"]), lambda level: level > 0))
         return F.transform(
             said,
             lambda p, i: F.struct(
-                p["level"].alias("level"), p["words"].alias("words"), deeper(p, i - 1).alias("above"), deeper(p, i + 1).alias("below")
+                p["level"].alias("level"), p["words"].alias("words"), deeper(p, i - 1).alias("above"),
+                deeper(p, i + 1).alias("below"), ((p["level"] == 0) | (p["level"] == outermost)).alias("counts"),
             ),
         )
 
     # Outer generators, because Spark computes the arrays of the others once more to filter out empty ones.
-    runs = parsed.select("message_id", "sent_at", "slice", F.posexplode_outer(let(said, around)).alias("run", "p")).where("p.level < 2")
+    runs = parsed.select("message_id", "sent_at", "slice", F.posexplode_outer(let(said, around)).alias("run", "p")).where("p.counts")
     place = ["message_id", "sent_at", "slice", "run"]
     split = runs.select(
-        *place, (F.col("p.level") == 1).alias("quoted"), "p.above", "p.below",
+        *place, (F.col("p.level") > 0).alias("quoted"), "p.above", "p.below",
         F.posexplode_outer(parts(F.btrim("p.words", F.lit(" \t\r\n")))).alias("part", "words"),
     )
     named = split.withColumn("words", normalised(F.col("words"))).withColumn("size", F.length("words"))

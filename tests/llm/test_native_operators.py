@@ -93,6 +93,14 @@ def test_replies_that_quote_a_part(spark):
     }
 
 
+def test_replies_that_quote_only_deeper_levels(spark):
+    # Made-up messages.
+    rows = [("a", 1, "The boat leaves at nine tomorrow."), ("b", 2, "> > The boat leaves at nine tomorrow.\nI will be there."),
+            ("c", 3, ">>> The boat leaves at nine tomorrow.\n>> I will be there.\nMe too.")]
+    table = spark.createDataFrame(rows, "message_id string, sent_at long, text string").withColumn("author", F.lit("x"))
+    assert {r.message_id: r.parent_id for r in quotations.conversations(table).collect()} == {"a": None, "b": "a", "c": "b"}
+
+
 def test_depth_of_a_long_chain(spark):
     said = lambda i: f"message number {i} says something of its own"
     rows = [(f"m{i}", i, (f"> {said(i - 1)}\n" if i else "") + said(i)) for i in range(40)]
