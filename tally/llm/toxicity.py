@@ -97,7 +97,7 @@ def choose_voters(labels: np.ndarray, matrix: np.ndarray, fixed: int, limit: int
         gain = np.minimum(need[:, None], toxic).sum(0) - 2 * clean
         gain[chosen] = 0
         best = int(np.argmax(gain))
-        if gain[best] < 2:
+        if gain[best] < 3:
             break
         chosen.append(best)
         need = np.clip(need - toxic[:, best], 0, 2)
