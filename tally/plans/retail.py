@@ -30,7 +30,7 @@ from tally.functions.columns import (
 from tally.operators import modeling, quality
 from tally.operators.ordering import top_rows
 from tally.operators.sampling import bernoulli_sample, surrogate_key
-from tally.session import work_root
+from tally.session import partitions_for, work_root
 
 RECENCY_DAYS = (30, 90, 180, 365)
 FREQUENCY_ORDERS = (12, 8, 5, 2)
@@ -50,12 +50,13 @@ def distinct_items(items: DataFrame, cluster_by_order: bool = False, bucketed: b
     With ``cluster_by_order`` the rows are hash-partitioned by ``order_id``
     first. Copies share their order, so the copy removal then needs no
     shuffle of its own and the partitioning carries on to per-order sums.
+    Larger tables get more partitions, so that a task's hash tables stay small.
     Items ``bucketed`` by order are partitioned that way as they are stored.
     """
     if bucketed:
         return items.dropDuplicates(["order_id", "order_item_id"])
     if cluster_by_order:
-        return items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+        return items.repartition(partitions_for(items), "order_id").dropDuplicates(["order_id", "order_item_id"])
     return items.dropDuplicates(["order_item_id"])
 
 
@@ -332,7 +333,7 @@ def product_pair_affinity(items: DataFrame) -> DataFrame:
     sides of the pairing; pairs are counted in every task before the shuffle.
     An order has few products, so it adds few pairs.
     """
-    held = items.select("order_id", "product_id").repartition("order_id").distinct()
+    held = items.select("order_id", "product_id").repartition(partitions_for(items), "order_id").distinct()
     a, b = (held.select("order_id", F.col("product_id").alias(n)) for n in ("product_a", "product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("orders_together")
