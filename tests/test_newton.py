@@ -1,9 +1,10 @@
 """Logistic regression by Newton's method on indexed levels and numbers."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tally.operators import modeling
+from tally.operators import modeling, newton
 
 
 def made_rows(n: int = 2000):
@@ -39,3 +40,10 @@ def test_a_single_class_is_certain(spark):
     one = spark.createDataFrame([("a", 1.0, 1), ("b", 2.0, 1)], "k string, v double, y int")
     fitted = modeling.fit_logistic(one, ["k"], ["v"], "y")
     assert [r.probability for r in modeling.score_rows(fitted, one, ["k"]).collect()] == [1.0, 1.0]
+
+
+def test_packed_rows_are_kept_as_they_are():
+    batches = [pa.record_batch([pa.array([0, 1]), pa.array([1.0, y])], ["k", "y"]) for y in (0.0, 1.0)]
+    packed = list(newton.pack(iter(batches)))
+    assert [(p["n"][0].as_py(), p["ones"][0].as_py()) for p in packed] == [(2, 1.0), (2, 2.0)]
+    assert [pa.ipc.open_stream(p["rows"][0].as_buffer()).read_next_batch() for p in packed] == batches
