@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.plans import incidents, workforce
 from tally.schemas import EMPLOYEE_SALES, RETAIL_ORDER_ITEMS, SHEET_ROWS
-from tally.streaming.tables import BatchRows, DeltaTable, UpsertTable, file_stream, run_until_caught_up
+from tally.streaming.tables import BatchRows, DeltaTable, file_stream, run_until_caught_up
 
 # Order finance -------------------------------------------------------------
 
@@ -43,23 +43,30 @@ ORDER_STATE = T.StructType([
 def run_order_finance(
     spark: SparkSession, source: str, products: DataFrame, out: str, files_per_batch: int = 1
 ) -> None:
-    """Keep per-order sums of priced items current as order items arrive."""
+    """Keep per-order sums of priced items current as order items arrive.
+
+    Only the item keys are held as state: each batch's sums per order are
+    additive contributions to a ``DeltaTable``.
+    """
     items = file_stream(spark, source, RETAIL_ORDER_ITEMS, files_per_batch).dropDuplicates(["order_item_id"])
     prices = products.select("product_id", "unit_cost", "unit_price")
-    priced = items.join(prices, "product_id", "inner")
     revenue = F.col("quantity") * F.col("unit_price")
     cost = F.col("quantity") * F.col("unit_cost")
-    agg = priced.groupBy("order_id").agg(
-        F.sum(revenue).alias("order_revenue"),
-        F.sum(cost).alias("order_cost"),
-        F.sum(revenue - cost).alias("order_margin"),
+    priced = items.join(prices, "product_id", "inner").select(
+        "order_id", revenue.alias("revenue"), cost.alias("cost"), (revenue - cost).alias("margin")
     )
-    table = UpsertTable(f"{out}/order_totals", ["order_id"], ORDER_STATE)
-    run_until_caught_up(agg, f"{out}/_checkpoint", table.upsert, output_mode="update")
+    table = DeltaTable(f"{out}/order_totals", ["order_id"], ORDER_STATE)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.groupBy("order_id").agg(*[
+            F.sum(c).alias(f"order_{c}") for c in ("revenue", "cost", "margin")
+        ]), batch_id)
+
+    run_until_caught_up(priced, f"{out}/_checkpoint", add)
 
 
 def order_finance_table(spark: SparkSession, out: str, orders: DataFrame) -> DataFrame:
-    totals = UpsertTable(f"{out}/order_totals", ["order_id"], ORDER_STATE).read(spark)
+    totals = DeltaTable(f"{out}/order_totals", ["order_id"], ORDER_STATE).read(spark)
     return orders.select("order_id", "customer_id", "order_date").join(totals, "order_id", "inner")
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import types as T
 
+from tally.schemas import RETAIL_ORDER_ITEMS, RETAIL_ORDERS
 from tally.session import run_folder
+from tally.streaming import business
 from tally.streaming.business import LAYOUT_ROWS, held_rows
 from tally.streaming.tables import COMPACT_EVERY, DeltaTable, UpsertTable
 
@@ -50,3 +52,15 @@ def test_workbook_rows_wait_for_title_and_header():
     assert held_rows(held, [(8, ["b", "2"]), (header, ["Head"])]) == []
     assert held_rows(held, [(9, ["c", "3"])]) == [*layout, (9, ["c", "3"])]
     assert held["waiting"] == []
+
+
+def test_order_totals_add_up_over_batches_with_item_keys_as_only_state(spark, tmp_path):
+    products = spark.createDataFrame([(1, 2.0, 5.0)], "product_id long, unit_cost double, unit_price double")
+    # The second batch repeats an item and adds one to the same order.
+    for k, items in enumerate(([(1, 7, 1, 2)], [(1, 7, 1, 2), (2, 7, 1, 1), (3, 8, 1, 1)])):
+        spark.createDataFrame(items, RETAIL_ORDER_ITEMS).coalesce(1).write.parquet(f"{tmp_path}/items/{k}")
+        business.run_order_finance(spark, f"{tmp_path}/items/*", products, f"{tmp_path}/out")
+    orders = spark.createDataFrame([(7, 1, None), (8, 1, None)], RETAIL_ORDERS)
+    got = business.order_finance_table(spark, f"{tmp_path}/out", orders).orderBy("order_id").collect()
+    assert [(r.order_id, r.order_revenue, r.order_cost, r.order_margin) for r in got] == [(7, 15.0, 6.0, 9.0), (8, 5.0, 2.0, 3.0)]
+    assert [p.name for p in (tmp_path / "out/_checkpoint/state").iterdir()] == ["0"]
